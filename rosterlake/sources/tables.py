@@ -41,7 +41,7 @@ def write_table(df: DataFrame, spark: SparkSession, table: str, partition_by: li
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def export_csv(df: DataFrame, path: str) -> str:
