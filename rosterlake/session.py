@@ -55,3 +55,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Make this package importable by Python workers in local mode.
+
+    Pandas-backed operators send functions of this package to Python
+    workers.  On a cluster the package is installed on every executor; in
+    local mode it is zipped once per session and shipped with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_rosterlake_shipped", False):
+        return
+    import os
+    import shutil
+    import tempfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    scratch = tempfile.mkdtemp(prefix="rosterlake-")
+    archive = shutil.make_archive(os.path.join(scratch, "rosterlake"), "zip", os.path.dirname(package_dir), "rosterlake")
+    sc.addPyFile(archive)
+    sc._rosterlake_shipped = True
