@@ -39,6 +39,13 @@ ROSTER_COLUMNS = [
 FILE_ORDER = ["exported_at", "extract_id", "line_no"]
 
 
+def roster_schema() -> str:
+    """DDL schema of the canonical roster."""
+    types = {"hire_date": "date", "departure_date": "date", "nominal_salary": "double", "grade": "double",
+             "age": "int", "gender": "int", "tax_category": "int", "extract_id": "bigint", "line_no": "bigint"}
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in ROSTER_COLUMNS)
+
+
 def daily_wage_rules(company_rules: DataFrame) -> DataFrame:
     """Companies that report daily wages, with their threshold and multiplier."""
     return company_rules.filter(F.col("daily_wage_rule")).select(
@@ -89,7 +96,7 @@ def with_file_order(cleaned: DataFrame, extract_files: DataFrame) -> DataFrame:
     return cleaned.join(files, "extract_id", "left")
 
 
-def first_line_per_employee(ordered: DataFrame) -> DataFrame:
+def first_line_per_employee(ordered: DataFrame, keep_exported_at: bool = False) -> DataFrame:
     """Keep, per employee_id, the first line in file order.
 
     Written as ``min(struct(order keys, row))`` grouped by employee: the
@@ -99,9 +106,10 @@ def first_line_per_employee(ordered: DataFrame) -> DataFrame:
     """
     payload = [c for c in ROSTER_COLUMNS if c not in ("employee_id", "extract_id", "line_no")]
     winner = F.min(F.struct(*[F.col(c) for c in FILE_ORDER], *[F.col(c) for c in payload])).alias("_w")
+    out = ROSTER_COLUMNS + (["exported_at"] if keep_exported_at else [])
     return ordered.groupBy("employee_id").agg(winner).select(
         "employee_id", *[F.col(f"_w.{c}").alias(c) for c in FILE_ORDER + payload]
-    ).select(*ROSTER_COLUMNS)
+    ).select(*out)
 
 
 def build_roster(lines: DataFrame, extract_files: DataFrame, company_rules: DataFrame) -> DataFrame:
