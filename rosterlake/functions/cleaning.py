@@ -18,7 +18,7 @@ _WHITESPACE_CODEPOINTS = [
     0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 ]
-WHITESPACE_CLASS = "[" + "".join(f"\\x{{{cp:x}}}" for cp in _WHITESPACE_CODEPOINTS) + "]"
+WHITESPACE_CHARS = "".join(chr(cp) for cp in _WHITESPACE_CODEPOINTS)
 
 # A plain signed decimal number: optional sign, digits with an optional
 # fraction, or a bare fraction.
@@ -30,8 +30,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and no-break spaces included."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing white space, tabs and no-break spaces included (no regex)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -47,24 +47,23 @@ def parse_day_first_date(c: Column | str) -> Column:
     month) optionally followed by a time ``hh:mm`` or ``hh:mm:ss`` that is
     ignored; ``yyyy-mm-dd``; ``dd-mm-yy`` (``yy`` <= 50 is 20yy, else 19yy);
     ``dd.mm.yyyy``.  Anything else, or a date that does not exist, is NULL.
+    Each form is recognised by its shape and parsed with a strict
+    ``try_to_date`` pattern; only the slash form needs a regular expression.
     """
     s = strip_ws(c)
-    slash = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-    short = r"^([0-9]{2})-([0-9]{2})-([0-9]{2})$"
-    dotted = r"^([0-9]{2})[.]([0-9]{2})[.]([0-9]{4})$"
-
-    def ymd(y: Column, m: Column, d: Column) -> Column:
-        text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-        return F.try_to_date(text, "yyyy-MM-dd")
-
-    two_digit_year = F.regexp_extract(s, short, 3).try_cast("int")
-    full_short_year = F.when(two_digit_year <= 50, two_digit_year + 2000).otherwise(two_digit_year + 1900)
+    slash = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
+    n = F.length(s)
+    iso = (n == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+    short = (n == 8) & (F.substring(s, 3, 1) == "-") & (F.substring(s, 6, 1) == "-")
+    dotted = (n == 10) & (F.substring(s, 3, 1) == ".") & (F.substring(s, 6, 1) == ".")
+    yy = F.substring(s, 7, 2)
+    century = F.when(yy.try_cast("int") <= 50, F.lit("20")).otherwise(F.lit("19"))
     return (
-        F.when(s.rlike(slash), ymd(F.regexp_extract(s, slash, 3), F.regexp_extract(s, slash, 2), F.regexp_extract(s, slash, 1)))
-        .when(s.rlike(iso), ymd(F.regexp_extract(s, iso, 1), F.regexp_extract(s, iso, 2), F.regexp_extract(s, iso, 3)))
-        .when(s.rlike(short), ymd(full_short_year.cast("string"), F.regexp_extract(s, short, 2), F.regexp_extract(s, short, 1)))
-        .when(s.rlike(dotted), ymd(F.regexp_extract(s, dotted, 3), F.regexp_extract(s, dotted, 2), F.regexp_extract(s, dotted, 1)))
+        F.when(s.contains("/"), F.when(s.rlike(slash), F.coalesce(
+            F.try_to_date(s, "d/M/yyyy"), F.try_to_date(s, "d/M/yyyy HH:mm"), F.try_to_date(s, "d/M/yyyy HH:mm:ss"))))
+        .when(iso, F.try_to_date(s, "yyyy-MM-dd"))
+        .when(short & yy.rlike("^[0-9]{2}$"), F.try_to_date(F.concat(F.substring(s, 1, 6), century, yy), "dd-MM-yyyy"))
+        .when(dotted, F.try_to_date(s, "dd.MM.yyyy"))
     )
 
 

@@ -61,12 +61,24 @@ def rescale_daily_wage(salary: str, rule_company: str, threshold: str, multiplie
     return F.when(applies, F.col(salary) * F.col(multiplier)).otherwise(F.col(salary)), F.coalesce(applies, F.lit(False))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer partitions than the cluster has cores.
+
+    Cleaning is CPU-bound; a large table read as many splits is left as it
+    is, while a few large files (few row groups) are spread so every core works.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def clean_lines(lines: DataFrame, company_rules: DataFrame) -> DataFrame:
     """Type and clean every export line (copies kept, nothing dropped).
 
     ``company_rules`` is a fixed-size dimension, so it is broadcast.
     """
-    typed = lines.select(
+    typed = spread_over_cores(lines).select(
         "extract_id",
         "line_no",
         clean_text("registry_number").alias("employee_id"),
