@@ -18,6 +18,8 @@ _SHARED = {
     "roster": "roster_ingest",
     "labelled": "labelled_scores",
     "series": "monthly_workforce",
+    "cohort": "attrition_cohort",
+    "split_cohort": "train_test_split",
 }
 
 
