@@ -192,33 +192,43 @@ def classification_report(conf: DataFrame) -> DataFrame:
     return conf.select(F.inline(rows))
 
 
-def poisson_one(u: Column) -> Column:
-    """Inverse CDF of a Poisson(1) variable at a uniform ``u`` in [0, 1)."""
-    # Cumulative Poisson(1) probabilities P(K <= k) for k = 0..7.
-    cdf = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-           0.9963401531726563, 0.9994058151824183, 0.9999167588507119, 0.9999898508833253]
-    expr = F.when(u < cdf[0], F.lit(0))
-    for k, c in enumerate(cdf[1:], start=1):
-        expr = expr.when(u < c, F.lit(k))
-    return expr.otherwise(F.lit(8))
+def _poisson_counts(lam, key):
+    """Poisson(lam) draws, one generator per row seeded by ``key`` (deterministic under any partitioning)."""
+    import numpy as np
+    import pandas as pd
+
+    out = np.empty(len(lam), dtype=np.int64)
+    for i, (l, k) in enumerate(zip(lam.to_numpy(), key.to_numpy())):
+        out[i] = np.random.default_rng(int(k) & 0xFFFFFFFFFFFFFFFF).poisson(float(l)) if l > 0 else 0
+    return pd.Series(out)
 
 
 def bootstrap(rows: DataFrame, threshold: Column, replicates: int = 200, seed: int = 42,
-              row_key: str = "score_id", min_rows: int = 20, wide_width: float = 0.15) -> DataFrame:
-    """Bootstrap intervals of AUC and F1 at ``threshold`` with Poisson(1) resampling weights.
-
-    Each (row, replicate) gets a weight drawn from a hash of the row key,
-    the replicate number and the seed, so the job is deterministic and
-    needs no shuffle of the rows themselves: weights are summed per
-    (replicate, score, label) map-side, and metrics are computed per
-    replicate from those counts.  One-class replicates are skipped.
+              min_rows: int = 20, wide_width: float = 0.15) -> DataFrame:
+    """Bootstrap intervals of AUC and F1 at ``threshold`` (Poisson bootstrap, one-class replicates skipped).
+
+    Resampling with Poisson(1) weights per row, the rows that share a score
+    and label are interchangeable and their total weight is Poisson(count).
+    So each replicate draws one Poisson count per (score, label) cell from
+    the per-score counts - the same distribution as resampling rows, with
+    work that follows the number of distinct scores, not rows.  Draws are
+    seeded by a hash of (score, label, replicate, seed).
     """
+    from pyspark.sql.functions import pandas_udf
+
+    from ..session import ensure_workers_import
+
+    ensure_workers_import(rows.sparkSession)
+    draw = pandas_udf(_poisson_counts, "long")
     n_rows = rows.agg(F.count(F.lit(1))).scalar()
-    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    expanded = rows.select("label", "score", F.col(row_key).alias("_k"), rep)
-    u = (F.abs(F.xxhash64(F.col("_k"), F.col("replicate"), F.lit(seed))) % F.lit(1 << 52)).cast("double") / float(1 << 52)
-    weighted = expanded.select("replicate", "label", "score", poisson_one(u).alias("w")).filter(F.col("w") > 0)
-    counts = score_counts(weighted, ["replicate"], weight=F.col("w"))
+    cells = score_counts(rows).select(
+        "score", "pos", "neg", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+    )
+    counts = cells.select(
+        "replicate", "score",
+        draw(F.col("pos"), F.xxhash64(F.col("score"), F.lit(1), F.col("replicate"), F.lit(seed))).alias("pos"),
+        draw(F.col("neg"), F.xxhash64(F.col("score"), F.lit(0), F.col("replicate"), F.lit(seed))).alias("neg"),
+    ).filter((F.col("pos") > 0) | (F.col("neg") > 0))
     aucs = roc_auc(None, ["replicate"], counts=counts)
     pred = F.col("score") >= threshold
     f1s = counts.groupBy("replicate").agg(
