@@ -108,26 +108,35 @@ def with_file_order(cleaned: DataFrame, extract_files: DataFrame) -> DataFrame:
     return cleaned.join(files, "extract_id", "left")
 
 
-def first_line_per_employee(ordered: DataFrame, keep_exported_at: bool = False) -> DataFrame:
+def first_line_per_employee(ordered: DataFrame, keep_exported_at: bool = False,
+                            columns: list[str] | None = None) -> DataFrame:
     """Keep, per employee_id, the first line in file order.
 
     Written as ``min(struct(order keys, row))`` grouped by employee: the
     aggregate combines map-side, so a hot key (all blank ids form one NULL
     group) is reduced before the shuffle instead of landing in one task.
-    Exact copies of a line are equal structs and collapse to one.
+    Exact copies of a line are equal structs and collapse to one.  The
+    winner depends only on the order keys, so ``columns`` may narrow the
+    carried row to what a job needs without changing which line wins.
     """
-    payload = [c for c in ROSTER_COLUMNS if c not in ("employee_id", "extract_id", "line_no")]
+    wanted = ROSTER_COLUMNS if columns is None else [c for c in ROSTER_COLUMNS if c in set(columns) | {"employee_id"}]
+    payload = [c for c in wanted if c not in ("employee_id", "extract_id", "line_no")]
     winner = F.min(F.struct(*[F.col(c) for c in FILE_ORDER], *[F.col(c) for c in payload])).alias("_w")
-    out = ROSTER_COLUMNS + (["exported_at"] if keep_exported_at else [])
+    out = [c for c in ROSTER_COLUMNS if c in wanted or c in ("extract_id", "line_no")] + (["exported_at"] if keep_exported_at else [])
     return ordered.groupBy("employee_id").agg(winner).select(
         "employee_id", *[F.col(f"_w.{c}").alias(c) for c in FILE_ORDER + payload]
     ).select(*out)
 
 
-def build_roster(lines: DataFrame, extract_files: DataFrame, company_rules: DataFrame) -> DataFrame:
-    """The canonical roster: clean, drop lines without a hire date, first line per employee."""
+def build_roster(lines: DataFrame, extract_files: DataFrame, company_rules: DataFrame,
+                 columns: list[str] | None = None) -> DataFrame:
+    """The canonical roster: clean, drop lines without a hire date, first line per employee.
+
+    With ``columns``, only those roster columns (plus the id and the
+    winning line's extract_id and line_no) are cleaned and carried.
+    """
     cleaned = clean_lines(lines, company_rules).filter(F.col("hire_date").isNotNull())
-    return first_line_per_employee(with_file_order(cleaned, extract_files))
+    return first_line_per_employee(with_file_order(cleaned, extract_files), columns=columns)
 
 
 def quarantined_lines(lines: DataFrame, company_rules: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ from ..operators import pay_ranges as pay
 from ..sources.tables import export_csv, export_path, read_table
 from .roster import load_roster
 
+# Roster columns the salary and profile jobs read.
+PAY_COLUMNS = ["company", "job_title", "job_property", "hire_date", "departure_date", "departure_type", "nominal_salary", "grade"]
 PERIOD_FIRST = "2025-07-01"
 PERIOD_LAST = "2026-06-30"
 
 
 def _population(spark: SparkSession, tables_dir: str, population: str, first: str, last: str) -> DataFrame:
-    return load_roster(spark, tables_dir).filter(comp.in_period(population, first, last))
+    return load_roster(spark, tables_dir, PAY_COLUMNS).filter(comp.in_period(population, first, last))
 
 
 def salary_by_job(spark: SparkSession, tables_dir: str, population: str = "leavers",
@@ -35,13 +37,13 @@ def salary_by_grade(spark: SparkSession, tables_dir: str, population: str = "lea
 
 def salary_by_population(spark: SparkSession, tables_dir: str, first: str = PERIOD_FIRST, last: str = PERIOD_LAST) -> DataFrame:
     """Salary distributions of hires, leavers and active staff per job property."""
-    tagged = comp.populations(load_roster(spark, tables_dir), first, last)
+    tagged = comp.populations(load_roster(spark, tables_dir, PAY_COLUMNS), first, last)
     return comp.box_stats(tagged, ["population", "job_property"])
 
 
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate salary percentiles per company from mergeable sketches."""
-    return comp.approx_quantiles(load_roster(spark, tables_dir), ["company"], accuracy=accuracy)
+    return comp.approx_quantiles(load_roster(spark, tables_dir, ["company", "nominal_salary"]), ["company"], accuracy=accuracy)
 
 
 def leaver_profile(spark: SparkSession, tables_dir: str, first: str = PERIOD_FIRST, last: str = PERIOD_LAST) -> DataFrame:
@@ -81,17 +83,17 @@ def profile_export(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def numeric_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary and age ranges of the roster, with fixed fallbacks."""
-    return comp.numeric_ranges(load_roster(spark, tables_dir))
+    return comp.numeric_ranges(load_roster(spark, tables_dir, ["nominal_salary", "age"]))
 
 
 def category_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed values of each categorical scoring input, from the roster."""
-    return comp.category_domains(load_roster(spark, tables_dir))
+    return comp.category_domains(load_roster(spark, tables_dir, ["grade", "tax_category", "gender", *comp.TEXT_DOMAINS]))
 
 
 def peer_median_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median salary of same-grade peers per grade group."""
-    return comp.peer_median_salary(load_roster(spark, tables_dir))
+    return comp.peer_median_salary(load_roster(spark, tables_dir, ["grade", "nominal_salary"]))
 
 
 def _pay(spark: SparkSession, tables_dir: str, locations: Sequence[str] | None, zones: Sequence[str] | None) -> DataFrame:

@@ -26,7 +26,8 @@ def risk_bands(spark: SparkSession, tables_dir: str, low: float = 0.3, medium: f
 
 
 def _labelled(spark: SparkSession, tables_dir: str, model_version: str | None = MODEL_VERSION) -> DataFrame:
-    return ev.labelled(latest_risk_scores(spark, tables_dir), load_roster(spark, tables_dir), model_version)
+    return ev.labelled(latest_risk_scores(spark, tables_dir),
+                       load_roster(spark, tables_dir, ["departure_date", "job_property", "division", "department"]), model_version)
 
 
 def labelled_scores(spark: SparkSession, tables_dir: str, model_version: str = MODEL_VERSION) -> DataFrame:

@@ -76,9 +76,10 @@ def merge_run(spark: SparkSession, tables_dir: str, cutoff, output_dir: str | No
 
 
 def default_cutoffs(spark: SparkSession, tables_dir: str) -> list:
-    """Month ends of the receiving history, ending with the last receipt."""
+    """Quarter ends of the receiving history, ending with the last receipt."""
     files = read_table(spark, tables_dir, "extract_files")
-    months = [r["m"] for r in files.select(F.last_day(F.to_date("received_at")).alias("m")).distinct().orderBy("m").collect()]
+    quarter_end = F.last_day(F.add_months(F.trunc(F.to_date("received_at"), "quarter"), 2))
+    months = [r["m"] for r in files.select(quarter_end.alias("m")).distinct().orderBy("m").collect()]
     last = files.agg(F.max("received_at")).first()[0]
     cutoffs = [_dt.datetime.combine(m, _dt.time(23, 59, 59)) for m in months]
     return cutoffs + [last]
@@ -88,7 +89,7 @@ def incremental_roster_ingest(spark: SparkSession, tables_dir: str, cutoffs: lis
                               output_dir: str | None = None) -> DataFrame:
     """Run the incremental merge for each cut-off in turn and return the stored roster.
 
-    By default one run per month of receipts and a final run covering all
+    By default one run per quarter of receipts and a final run covering all
     files.  Calling it again resumes from the log: already merged files
     are skipped.
     """

@@ -21,12 +21,16 @@ from ..operators import headers, roster as roster_ops
 from ..sources.tables import export_csv, export_path, read_table, write_table
 
 
-def load_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The canonical roster, built lazily from the export lines."""
+def load_roster(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The canonical roster, built lazily from the export lines.
+
+    ``columns`` narrows the result (and the dedupe shuffle) to what a job reads.
+    """
     return roster_ops.build_roster(
         read_table(spark, tables_dir, "staff_rows"),
         read_table(spark, tables_dir, "extract_files"),
         read_table(spark, tables_dir, "company_rules"),
+        columns,
     )
 
 
@@ -118,7 +122,7 @@ def roster_validation_report(spark: SparkSession, tables_dir: str, output_dir: s
 
 def classify_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster rows per distinct departure type, with the type's voluntary category."""
-    return load_roster(spark, tables_dir).groupBy("departure_type").agg(F.count(F.lit(1)).alias("employees")).select(
+    return load_roster(spark, tables_dir, ["departure_type"]).groupBy("departure_type").agg(F.count(F.lit(1)).alias("employees")).select(
         "departure_type", classify_departure_expr("departure_type").alias("category"), "employees"
     )
 

@@ -10,10 +10,13 @@ from ..operators import filters, series
 from ..sources.tables import write_table
 from .roster import load_roster
 
+# Roster columns the series jobs read.
+SERIES_COLUMNS = ["company", "hire_date", "departure_date", "departure_type"]
+
 
 def company_series(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = None) -> DataFrame:
     """The per-company monthly series, built lazily from the roster."""
-    return series.monthly_workforce(load_roster(spark, tables_dir), ["company"], types)
+    return series.monthly_workforce(load_roster(spark, tables_dir, SERIES_COLUMNS), ["company"], types)
 
 
 def monthly_workforce(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = None,
@@ -25,7 +28,7 @@ def monthly_workforce(spark: SparkSession, tables_dir: str, types: Sequence[str]
 
 def monthly_workforce_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly series for every company, division and department at once."""
-    return series.monthly_workforce(load_roster(spark, tables_dir), ["company", "division", "department"])
+    return series.monthly_workforce(load_roster(spark, tables_dir, SERIES_COLUMNS + ["division", "department"]), ["company", "division", "department"])
 
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,17 +48,17 @@ def departure_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def voluntary_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leavers per company, departure month and voluntary category."""
-    return series.voluntary_by_month(load_roster(spark, tables_dir))
+    return series.voluntary_by_month(load_roster(spark, tables_dir, SERIES_COLUMNS))
 
 
 def early_leavers(spark: SparkSession, tables_dir: str, n_months: int = 12) -> DataFrame:
     """Leavers within ``n_months`` of hire, and their share, per company."""
-    return series.early_leavers(load_roster(spark, tables_dir), n_months)
+    return series.early_leavers(load_roster(spark, tables_dir, SERIES_COLUMNS), n_months)
 
 
 def workforce_kpis(spark: SparkSession, tables_dir: str, first: str = "2025-07-01", last: str = "2026-06-01") -> DataFrame:
     """Period turnover, voluntary split and stability per company."""
-    return series.workforce_kpis(load_roster(spark, tables_dir), first, last)
+    return series.workforce_kpis(load_roster(spark, tables_dir, SERIES_COLUMNS), first, last)
 
 
 def filter_org(spark: SparkSession, tables_dir: str, company: str = filters.ALL, division: str = filters.ALL,
@@ -67,4 +70,4 @@ def filter_org(spark: SparkSession, tables_dir: str, company: str = filters.ALL,
 def filter_options(spark: SparkSession, tables_dir: str, company: str = filters.ALL, division: str = filters.ALL,
                    department: str = filters.ALL, job_title: str = filters.ALL) -> DataFrame:
     """Choices at each level of the cascading organisation filter."""
-    return filters.filter_options(load_roster(spark, tables_dir), company, division, department, job_title)
+    return filters.filter_options(load_roster(spark, tables_dir, filters.ORG_LEVELS + ["departure_type", "departure_date"]), company, division, department, job_title)

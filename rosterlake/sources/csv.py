@@ -9,20 +9,39 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import normalize_header
 
-# Encodings tried, in order, when a file's encoding is not known.
-DEFAULT_ENCODINGS = ["UTF-8", "ISO-8859-7", "windows-1253", "ISO-8859-1"]
+# Charsets the CSV reader decodes itself; other single-byte code pages are mapped below.
+READER_CHARSETS = {"utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
+
+
+def _byte_map(encoding: str) -> tuple[str, str]:
+    """Characters of bytes 0x80-0xFF as read in ISO-8859-1, and the same bytes in ``encoding``."""
+    upper = bytes(range(0x80, 0x100))
+    return upper.decode("latin-1"), upper.decode(encoding, errors="replace")
 
 
 def read_export_csv(spark: SparkSession, paths: Sequence[str] | str, encoding: str = "UTF-8", sep: str = ";") -> DataFrame:
     """Export files of one encoding as text columns named by their header, every value a string.
 
-    Nothing is inferred: cleaning casts explicitly later.  A UTF-8
-    byte-order mark on the first header is dropped when names are mapped.
+    Nothing is inferred: cleaning casts explicitly later.  Charsets the
+    reader lacks (Greek code pages such as ISO-8859-7 and windows-1253) are
+    read byte for byte as ISO-8859-1 and mapped with ``translate``, which
+    needs no session setting.  A UTF-8 byte-order mark on the first header
+    is dropped when names are mapped.
     """
-    return (
-        spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+    name = encoding.lower().replace("_", "-")
+    name = "utf-8" if name in ("utf8", "utf-8-sig") else name
+    native = name in READER_CHARSETS
+    raw = (
+        spark.read.option("header", True).option("sep", sep).option("encoding", name if native else "iso-8859-1")
         .option("inferSchema", False).option("mode", "PERMISSIVE").csv(list(paths) if not isinstance(paths, str) else paths)
     )
+    if native:
+        return raw
+    src, dst = _byte_map(encoding)
+    return raw.select(*[
+        F.translate(F.col(f"`{c}`"), src, dst).alias(c.encode("latin-1").decode(encoding, errors="replace"))
+        for c in raw.columns
+    ])
 
 
 def canonical_columns(raw: DataFrame, column_aliases: DataFrame) -> DataFrame:
