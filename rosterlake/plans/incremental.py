@@ -2,17 +2,20 @@
 
 State lives under ``<output root>/incremental_roster/<source key>/``:
 
-* ``snapshot/version=...``  full roster snapshots, one per run that merged files
-* ``merged_files``          append-only log: extract_id, run id, snapshot path, merged_at
+* ``events/run=...``  append-only change events (see ``operators.changes``)
+* ``merged_files``    append-only log: extract_id, run id, events path, merged_at
 
 A run selects files received up to its cut-off that are not in the log,
-cleans their lines, and merges them into the latest committed snapshot by
-keeping, per employee, the first line in file order.  That merge is a
-minimum, so it is associative and idempotent: merging a file twice, or in
-any order, gives the same roster.  The new snapshot is written first and
-the log rows are appended last; the log append is the commit.  A run
-stopped before it leaves an unreferenced snapshot that later runs ignore,
-so a restart neither loses nor doubles a file.
+cleans only their lines, keeps each employee's first line among them in
+file order, and compares those winners with the committed events of the
+same employees: an event is written where the new line comes earlier in
+file order.  The roster is the earliest winner per employee over all
+committed events - a minimum, so merging a file twice, or files in any
+order, gives the same roster.  Events are written first and the log rows
+appended last; the log append is the commit.  A run stopped before it
+leaves unreferenced events that later runs ignore, so a restart neither
+loses nor doubles a file.  A run costs the new files plus a read of the
+touched employees' events; the stored roster is never rewritten.
 """
 
 from __future__ import annotations
@@ -24,12 +27,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import changes as changes_ops
 from ..operators import roster as roster_ops
 from ..session import output_root
 from ..sources.tables import read_table
 
-LOG_SCHEMA = "extract_id bigint, run_id string, snapshot string, merged_at timestamp"
-STATE_COLUMNS = roster_ops.ROSTER_COLUMNS + ["exported_at"]
+LOG_SCHEMA = "extract_id bigint, run_id string, events string, merged_at timestamp"
 
 
 def _state_dir(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
@@ -44,9 +47,11 @@ def _log(spark: SparkSession, state: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _latest_snapshot(log: DataFrame) -> str | None:
-    row = log.groupBy("snapshot").agg(F.max("merged_at").alias("t")).orderBy(F.col("t").desc()).first()
-    return row["snapshot"] if row else None
+def _committed_events(spark: SparkSession, log: DataFrame) -> DataFrame:
+    paths = [r["events"] for r in log.select("events").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], changes_ops.event_schema())
+    return spark.read.parquet(*paths).select(*changes_ops.EVENT_COLUMNS)
 
 
 def merge_run(spark: SparkSession, tables_dir: str, cutoff, output_dir: str | None = None) -> int:
@@ -60,17 +65,14 @@ def merge_run(spark: SparkSession, tables_dir: str, cutoff, output_dir: str | No
         return 0
     lines = read_table(spark, tables_dir, "staff_rows").join(new_files.select("extract_id"), "extract_id", "left_semi")
     cleaned = roster_ops.clean_lines(lines, read_table(spark, tables_dir, "company_rules")).filter(F.col("hire_date").isNotNull())
-    batch = roster_ops.with_file_order(cleaned, files).select(*STATE_COLUMNS)
-    previous = _latest_snapshot(log)
-    if previous is not None:
-        batch = batch.unionByName(spark.read.parquet(previous).select(*STATE_COLUMNS))
-    merged = roster_ops.first_line_per_employee(batch, keep_exported_at=True)
+    winners = roster_ops.first_line_per_employee(roster_ops.with_file_order(cleaned, files), keep_exported_at=True)
+    events = changes_ops.changes(winners, _committed_events(spark, log))
     run_id = uuid.uuid4().hex
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    snapshot = f"{state}/snapshot/version={stamp}-{run_id[:8]}"
-    merged.write.mode("errorifexists").parquet(snapshot)
+    path = f"{state}/events/run={stamp}-{run_id[:8]}"
+    events.write.mode("errorifexists").parquet(path)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(i, run_id, snapshot, now) for i in new_ids], LOG_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(i, run_id, path, now) for i in new_ids], LOG_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(f"{state}/merged_files")
     return len(new_ids)
 
@@ -100,7 +102,5 @@ def incremental_roster_ingest(spark: SparkSession, tables_dir: str, cutoffs: lis
 
 def stored_roster(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The roster as of the latest committed run."""
-    snapshot = _latest_snapshot(_log(spark, _state_dir(spark, tables_dir, output_dir)))
-    if snapshot is None:
-        return spark.createDataFrame([], roster_ops.roster_schema())
-    return spark.read.parquet(snapshot).select(*roster_ops.ROSTER_COLUMNS)
+    events = _committed_events(spark, _log(spark, _state_dir(spark, tables_dir, output_dir)))
+    return changes_ops.roster_from_changes(events)
