@@ -125,8 +125,8 @@ def classify_departure(c: Column | str) -> Column:
 
     NULL is 'Other / Unknown'; text containing 'involuntary' (any case) is
     'Non-voluntary / Other'; text containing 'voluntary' is 'Voluntary';
-    anything else is 'Non-voluntary / Other'.  So 'Non-voluntary' counts as
-    voluntary, matching the source system's substring rule.
+    anything else is 'Non-voluntary / Other'.  The rule matches substrings,
+    so 'Non-voluntary' counts as voluntary.
     """
     low = F.lower(_col(c))
     return (

@@ -64,6 +64,26 @@ def monthly_events(roster: DataFrame, keys: Sequence[str], types: Sequence[str]
     )
 
 
+def fill_months(counts: DataFrame, keys: Sequence[str], value_columns: Sequence[str]) -> DataFrame:
+    """Adds zero rows for the months between each segment's consecutive event months.
+
+    Each row emits its own month plus the empty months since the previous
+    event month of its segment (a ``lag`` window), so the counts table is
+    read once and no spine is joined back to it.
+    """
+    by_month = Window.partitionBy(*keys).orderBy("month")
+    prev = F.col("_prev")
+    gap = F.when(prev.isNull(), F.array(F.col("month"))).otherwise(
+        F.sequence(F.add_months(prev, 1), F.col("month"), F.expr("INTERVAL 1 MONTH")))
+    with_prev = counts.withColumn("_prev", F.lag("month").over(by_month))
+    exploded = with_prev.select(*keys, "month", *value_columns, F.explode(gap).alias("_m"))
+    here = F.col("_m") == F.col("month")
+    return exploded.select(
+        *keys, F.col("_m").alias("month"),
+        *[F.when(here, F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in value_columns],
+    )
+
+
 def monthly_workforce(roster: DataFrame, keys: Sequence[str] = ("company",), types: Sequence[str] | None = None) -> DataFrame:
     """Gap-free monthly series per segment.
 
@@ -72,34 +92,23 @@ def monthly_workforce(roster: DataFrame, keys: Sequence[str] = ("company",), typ
     departures are zero-filled, net_hires is their difference, headcount
     counts rows employed on the month's first day whatever their departure
     type, and turnover_rate = departures / headcount * 100 (NULL at zero).
+    Every event lies on or after the first hire month, so the running sum
+    of headcount changes from there is the day-one headcount.
     """
     keys = list(keys)
-    counts = monthly_events(roster, keys, types)
+    filled = fill_months(monthly_events(roster, keys, types), keys, ["hires", "departures", "delta"])
     seg = Window.partitionBy(*keys)
-    bounded = counts.select(
-        *keys, "month", "hires", "departures", "delta",
+    running = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = filled.select(
+        *keys, "month", "hires", "departures",
+        F.sum("delta").over(running).alias("headcount"),
         F.min(F.when(F.col("hires") > 0, F.col("month"))).over(seg).alias("first_month"),
         F.coalesce(
             F.max(F.when(F.col("departures") > 0, F.col("month"))).over(seg),
             F.max(F.when(F.col("hires") > 0, F.col("month"))).over(seg),
         ).alias("last_month"),
     )
-    spine = (
-        bounded.select(*keys, "first_month", "last_month").distinct()
-        .filter(F.col("first_month") <= F.col("last_month"))
-        .select(
-            *keys, "first_month", "last_month",
-            F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-            F.lit(0).cast("bigint").alias("hires"), F.lit(0).cast("bigint").alias("departures"),
-            F.lit(0).cast("bigint").alias("delta"),
-        )
-    )
-    combined = bounded.unionByName(spine).groupBy(*keys, "first_month", "last_month", "month").agg(
-        F.sum("hires").alias("hires"), F.sum("departures").alias("departures"), F.sum("delta").alias("delta")
-    )
-    running = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_headcount = combined.withColumn("headcount", F.sum("delta").over(running))
-    return with_headcount.filter(F.col("month").between(F.col("first_month"), F.col("last_month"))).select(
+    return framed.filter(F.col("month").between(F.col("first_month"), F.col("last_month"))).select(
         *keys,
         "month",
         F.col("hires").cast("bigint").alias("hires"),
