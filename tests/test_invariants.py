@@ -236,3 +236,13 @@ def test_profile_shares_sum_to_hundred(spark, small_dir, population):
     fn = compensation.leaver_profile if population == "leavers" else compensation.hire_profile
     total = fn(spark, small_dir).agg(F.sum("share_pct")).first()[0]
     assert math.isclose(total, 100.0, rel_tol=1e-9)
+
+
+def test_narrowed_roster_keeps_the_same_winning_lines(spark, odd_dir):
+    from rosterlake.plans.roster import load_roster
+
+    columns = ["company", "hire_date", "departure_date", "departure_type"]
+    keep = ["employee_id", *columns, "extract_id", "line_no"]
+    narrow = sorted(map(tuple, load_roster(spark, odd_dir, columns).select(*keep).collect()), key=repr)
+    full = sorted(map(tuple, load_roster(spark, odd_dir).select(*keep).collect()), key=repr)
+    assert narrow == full
