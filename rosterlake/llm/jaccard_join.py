@@ -6,8 +6,11 @@ percent.  The join loses no link:
 
 * Equal sets are one set from the start.
 * Shingles have one global order: rare ones by hash, common ones last.  Two
-  similar sets share a shingle in their prefixes, the first 15% or so in this
-  order, so only prefixes enter the index lists.
+  similar sets share several shingles in their prefixes, about the first 20%
+  in this order, so only prefixes enter the index lists.
+* A list is ordered by set size and cut wherever the next size is out of
+  reach.  Sets that meet others less often than similar sets would are
+  skipped, as are pairs that meet only in lists of their own, too rarely.
 * The members of a list are judged together with its smallest member.  Inside
   such a group, one central set's answers are computed first.  The sets that
   link to it take over its class and skip their own search; only the others
@@ -40,6 +43,11 @@ PERCENT = 85
 # holds at most this number times the mean set size, however large the corpus is.
 COMMON_ONE_IN = 4000
 GROUP = 1000
+# Prefixes are long enough that similar sets share this many of their shingles, and this share of the set more.
+MEETINGS = 4
+MEETING_SHARE = 0.04
+# Size of the bitmap that marks the texts to compare: 1 MB.
+MARKS = 1 << 23
 _COLUMNS = 4096
 
 
@@ -108,7 +116,7 @@ def _prefixes(docs: DataFrame, key: str, text: str, percent: int, shingle: int)
                         at = np.minimum(np.searchsorted(table, found), len(table) - 1)
                         known = table[at] == found
                         found = np.r_[found[~known], np.sort(ranks[at[known]])]
-                    chosen.append(found[:len(found) - -(-percent * len(found) // 100) + 1].astype(np.int64))
+                    chosen.append(found[:len(found) - -(-percent * len(found) // 100) + MEETINGS + int(MEETING_SHARE * len(found))].astype(np.int64))
                 yield pa.record_batch({
                     key: batch.column(0).slice(start, end - start), "n_shingles": sizes, "class_a": marks[0].astype(np.int64),
                     "class_b": marks[1].astype(np.int64), "prefix": pa.array(chosen, pa.list_(pa.int64()))})
@@ -117,16 +125,58 @@ def _prefixes(docs: DataFrame, key: str, text: str, percent: int, shingle: int)
     return docs.select(key, text).mapInArrow(prefixes, f"`{key}` {kind}, n_shingles long, class_a long, class_b long, prefix array<long>")
 
 
-def _grouped(sets: DataFrame) -> DataFrame:
+def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     """Columns leader, node: every list member with the list's smallest member, itself included, once."""
-    lists = sets.select("node", F.explode("prefix").alias("shingle"))
+    lists = sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
     # Lists of common shingles (negative numbers) can be long: they are combined before they are shuffled.
     common = lists.filter("shingle < 0")
     leaders = common.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    rare = Window.partitionBy("shingle")
-    members = lists.filter("shingle >= 0").select("node", F.min("node").over(rare).alias("leader"), F.max("node").over(rare).alias("last"))
-    return members.unionByName(common.join(leaders, "shingle").select("node", "leader", "last")).filter(
-        "leader < last").select("leader", "node").distinct()
+    long_lists = common.join(leaders, "shingle").filter("leader < last").select("leader", "node")
+
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "node")
+    reach = percent / 100 * F.col("n_shingles") - 1e-6
+    near = (F.lag("n_shingles").over(by_size) >= reach, F.lead("n_shingles").over(by_size) * (percent / 100) <= F.col("n_shingles") + 1e-6)
+    run = F.sum(F.when(F.col("_after"), 0).otherwise(1)).over(by_size)
+    cut = lists.filter("shingle >= 0").withColumns({"_after": F.coalesce(near[0], F.lit(False)), "_before": F.coalesce(near[1], F.lit(False))})
+    runs = cut.filter("_after or _before").withColumn("_run", run)
+    same_run = Window.partitionBy("shingle", "_run")
+    members = settle(runs.select("node", "n_shingles", "shingle", "_run", F.min("node").over(same_run).alias("leader"), F.count("*").over(same_run).alias("_members")))
+
+    # The partner may be smaller by `percent`, and its prefix shorter accordingly.
+    smallest = percent / 100 * F.col("n_shingles") - 1e-6
+    least = F.least(F.lit(MEETINGS) + F.floor(MEETING_SHARE * smallest), F.ceil(smallest))
+    meets = members.select("node", "n_shingles").unionByName(common.select("node", "n_shingles")).groupBy("node", "n_shingles").agg(F.count("*").alias("_met"))
+    active = settle(meets.filter(F.col("_met") >= least).select("node"))
+    members = members.join(active, "node")
+    larger = members.filter("_members > 2").select("leader", "node")
+    pairs = members.filter("_members = 2 and leader < node").groupBy("leader", "node", "n_shingles").agg(F.count("*").alias("_met"))
+    pairs = pairs.filter(F.col("_met") >= least).select("leader", F.explode(F.array("leader", "node")).alias("node"))
+    found = long_lists.join(active, "node").select("leader", "node").unionByName(larger).unionByName(pairs).distinct()
+    return found.withColumn("_size", F.count("*").over(Window.partitionBy("leader"))).filter("_size > 1").select("leader", "node")
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame, key: str, text: str) -> DataFrame:
+    """Columns node and text of the rows of ``docs`` whose key may be in ``nodes``.
+
+    Nodes are marked in a bitmap of fixed size, so that most other texts are
+    left out before they are shuffled; the join that follows is exact.
+    """
+    mark = lambda column: F.pmod(F.xxhash64(column), F.lit(MARKS)) + 1
+    marked = nodes.select(mark("node").alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")).toArrow()
+    bits = np.zeros(MARKS, dtype=bool)
+    for bucket, found in zip(marked["bucket"].to_pylist(), marked["bits"].to_pylist()):
+        flags = np.unpackbits(np.frombuffer(found, dtype=np.uint8), bitorder="little")
+        bits[(bucket - 1) * len(flags):bucket * len(flags)] = flags
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def marked_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.select(["node", "text"]).filter(pa.array(bits[batch.column("mark").to_numpy() - 1]))
+
+    rows = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    return rows.withColumn("mark", mark("node")).mapInArrow(marked_only, rows.schema)
 
 
 def _links_of_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -193,9 +243,9 @@ def linked_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
     """
     ensure_workers_import(docs.sparkSession)
     sets = settle(_prefixes(docs, key, text, percent, shingle))
-    classes = sets.filter("n_shingles > 0").groupBy("class_a", "class_b").agg(
-        F.min(key).alias("node"), F.first("prefix").alias("prefix"))
-    groups = settle(_grouped(classes))
+    classes = settle(sets.filter("n_shingles > 0").groupBy("class_a", "class_b").agg(
+        F.min(F.col(key).cast("long")).alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")))
+    groups = settle(_grouped(classes, percent))
 
     sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -214,8 +264,7 @@ def linked_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
         linked = first != nodes[order]
         return pa.table({"a": pa.array(nodes[order][linked], pa.int64()), "b": pa.array(first[linked], pa.int64())})
 
-    texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    edges = units.join(texts, "node").groupBy("leader", "left", "right").applyInArrow(judge, "a long, b long")
+    edges = units.join(_texts_of(docs, groups, key, text), "node").groupBy("leader", "left", "right").applyInArrow(judge, "a long, b long")
     components = connected_components(edges)
     named = classes.select("class_a", "class_b", "node").join(components, "node", "left").select(
         "class_a", "class_b", F.coalesce("component", "node").alias("component_id"))
