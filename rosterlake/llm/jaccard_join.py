@@ -152,6 +152,10 @@ def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     pairs = members.filter("_members = 2 and leader < node").groupBy("leader", "node", "n_shingles").agg(F.count("*").alias("_met"))
     pairs = pairs.filter(F.col("_met") >= least).select("leader", F.explode(F.array("leader", "node")).alias("node"))
     found = long_lists.join(active, "node").select("leader", "node").unionByName(larger).unionByName(pairs).distinct()
+    # A leader that follows another leader hands its group over, so that fewer sets are in several groups.
+    found = settle(found)
+    above = found.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("_above"))
+    found = found.join(above, "leader", "left").select(F.coalesce("_above", "leader").alias("leader"), "node").distinct()
     return found.withColumn("_size", F.count("*").over(Window.partitionBy("leader"))).filter("_size > 1").select("leader", "node")
 
 
