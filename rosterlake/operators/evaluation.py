@@ -139,9 +139,10 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = (), counts: DataFrame | None
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         # negatives strictly below a score = all negatives - those at or above it
-        F.sum(F.col("pos") * (-F.col("cum_neg") + F.col("neg") / 2.0)).alias("_partial"),
+        F.sum(F.col("pos").cast("double") * (-F.col("cum_neg") + F.col("neg") / 2.0)).alias("_partial"),
     )
-    auc = (F.col("_partial") + F.col("positives") * F.col("negatives")) / (F.col("positives") * F.col("negatives"))
+    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    auc = (F.col("_partial") + pairs) / pairs
     return agg.select(
         *keys,
         F.col("positives").cast("bigint").alias("positives"),

@@ -22,15 +22,16 @@ def map_headers(extract_files: DataFrame, column_aliases: DataFrame) -> DataFram
     spellings fall back to name heuristics: the file's first header naming
     both 'nominal' and 'sal' is the salary, its first naming 'grade' the grade.
     """
-    exploded = extract_files.select(
+    headers = extract_files.select(
         "extract_id",
         F.posexplode(F.expr(r"split(header_line, concat('\\Q', separator, '\\E'), -1)")).alias("pos", "raw_header"),
-    ).select(
-        "extract_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "raw_header",
-        normalize_header("raw_header").alias("normalized"),
-    )
+    ).select("extract_id", (F.col("pos") + 1).cast("int").alias("position"), "raw_header")
+    return map_header_names(headers, column_aliases)
+
+
+def map_header_names(headers: DataFrame, column_aliases: DataFrame) -> DataFrame:
+    """Add normalized and canonical_name to header names given as extract_id, position and raw_header."""
+    exploded = headers.withColumn("normalized", normalize_header("raw_header"))
     aliases = F.broadcast(column_aliases.select(F.col("raw_header").alias("_alias"), F.col("canonical_name").alias("_canonical")))
     matched = exploded.join(aliases, exploded["normalized"] == aliases["_alias"], "left")
     per_file = Window.partitionBy("extract_id")

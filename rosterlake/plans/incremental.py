@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..operators import changes as changes_ops
 from ..operators import roster as roster_ops
 from ..session import output_root
-from ..sources.tables import read_table
+from ..sources.tables import read_if_written, read_table
 
 LOG_SCHEMA = "extract_id bigint, run_id string, events string, merged_at timestamp"
 
@@ -41,10 +41,8 @@ def _state_dir(spark: SparkSession, tables_dir: str, output_dir: str | None) ->
 
 
 def _log(spark: SparkSession, state: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{state}/merged_files")
-    except Exception:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    written = read_if_written(spark, f"{state}/merged_files", LOG_SCHEMA)
+    return spark.createDataFrame([], LOG_SCHEMA) if written is None else written
 
 
 def _committed_events(spark: SparkSession, log: DataFrame) -> DataFrame:

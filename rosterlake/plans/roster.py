@@ -18,6 +18,7 @@ from ..functions.cleaning import (
     parse_salary_strict,
 )
 from ..operators import headers, roster as roster_ops
+from ..sources import csv
 from ..sources.tables import export_csv, export_path, read_table, write_table
 
 
@@ -49,6 +50,18 @@ def roster_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return written
 
 
+def read_roster_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data record of the raw export files, as text columns of the roster."""
+    return csv.read_roster_export(read_table(spark, tables_dir, "raw_exports"), read_table(spark, tables_dir, "column_aliases"))
+
+
+def roster_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical roster of the raw export files: decoded, mapped, cleaned and one row per employee."""
+    files = read_table(spark, tables_dir, "raw_exports").drop("content").withColumnRenamed("file_id", "extract_id")
+    lines = read_roster_export(spark, tables_dir).withColumnRenamed("file_id", "extract_id")
+    return roster_ops.build_roster(lines, files, read_table(spark, tables_dir, "company_rules"), None)
+
+
 def _distinct_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """One row per distinct (extract_id, line_no) with the given raw columns.
 

@@ -1,89 +1,70 @@
-"""Roster export files as delimited text: reading with their encoding and header, and CSV export."""
+"""Roster export files as they arrive: bytes with their own encoding, header and column order."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import normalize_header
+from ..operators.headers import map_header_names
+from ..session import ensure_workers_import
 
-# Charsets the CSV reader decodes itself; other single-byte code pages are mapped below.
-READER_CHARSETS = {"utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# Tried in turn where the declared encoding is missing or wrong; the last one decodes anything.
+ENCODINGS = ("utf-8", "windows-1253", "iso-8859-7", "latin-1")
+ROSTER_COLUMNS = (
+    "registry_number", "first_name", "last_name", "company", "division", "department", "job_title", "job_property", "hire_date",
+    "departure_date", "departure_type", "nominal_salary", "grade", "age", "gender", "tax_category", "city", "marital_status",
+    "education_level", "contract_type",
+)
 
 
-def _byte_map(encoding: str) -> tuple[str, str]:
-    """Characters of bytes 0x80-0xFF as read in ISO-8859-1, and the same bytes in ``encoding``."""
-    upper = bytes(range(0x80, 0x100))
-    return upper.decode("latin-1"), upper.decode(encoding, errors="replace")
+def decode_export(content: bytes, encoding: str | None) -> str:
+    """Text of a file: by its declared encoding if that can decode all of it, else by the first that can."""
+    content = content.removeprefix(BYTE_ORDER_MARK)
+    for name in ((encoding,) if encoding else ()) + ENCODINGS:
+        try:
+            return content.decode(name).removeprefix("\ufeff")
+        except (UnicodeDecodeError, LookupError):
+            continue
+    return ""
 
 
-def read_export_csv(spark: SparkSession, paths: Sequence[str] | str, encoding: str = "UTF-8", sep: str = ";") -> DataFrame:
-    """Export files of one encoding as text columns named by their header, every value a string.
+def export_records(files: DataFrame, separator: str = ";") -> DataFrame:
+    """Columns file_id, line_no and fields for every record of every file; the header is record 1.
 
-    Nothing is inferred: cleaning casts explicitly later.  Charsets the
-    reader lacks (Greek code pages such as ISO-8859-7 and windows-1253) are
-    read byte for byte as ISO-8859-1 and mapped with ``translate``, which
-    needs no session setting.  A UTF-8 byte-order mark on the first header
-    is dropped when names are mapped.
+    ``files`` has file_id, encoding and content.  Quoted fields may hold
+    separators and line breaks.  Empty lines are no records.
     """
-    name = encoding.lower().replace("_", "-")
-    name = "utf-8" if name in ("utf8", "utf-8-sig") else name
-    native = name in READER_CHARSETS
-    raw = (
-        spark.read.option("header", True).option("sep", sep).option("encoding", name if native else "iso-8859-1")
-        .option("inferSchema", False).option("mode", "PERMISSIVE").csv(list(paths) if not isinstance(paths, str) else paths)
-    )
-    if native:
-        return raw
-    src, dst = _byte_map(encoding)
-    return raw.select(*[
-        F.translate(F.col(f"`{c}`"), src, dst).alias(c.encode("latin-1").decode(encoding, errors="replace"))
-        for c in raw.columns
-    ])
+    ensure_workers_import(files.sparkSession)
 
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for file_id, encoding, content in zip(batch["file_id"], batch["encoding"], batch["content"]):
+                text = decode_export(bytes(content), encoding)
+                records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=separator) if r]
+                yield pd.DataFrame({"file_id": file_id, "line_no": range(1, len(records) + 1), "fields": records})
 
-def canonical_columns(raw: DataFrame, column_aliases: DataFrame) -> DataFrame:
-    """Rename header columns to canonical roster names via the alias table and name rules.
-
-    The alias table is small and fixed, so it is read on the driver; the
-    rename is a projection.  Unknown headers keep their normalised name;
-    the first header naming both 'nominal' and 'sal' is the salary and the
-    first naming 'grade' is the grade.
-    """
-    spark = raw.sparkSession
-    headers = spark.createDataFrame([(i, c) for i, c in enumerate(raw.columns)], "pos int, raw string")
-    mapped = headers.select("pos", normalize_header("raw").alias("norm")).join(
-        column_aliases.select(F.col("raw_header").alias("norm"), "canonical_name"), "norm", "left"
-    ).orderBy("pos").collect()
-    names, salary_done, grade_done = [], False, False
-    for row in mapped:
-        name = row["canonical_name"]
-        if name is None and not salary_done and "nominal" in row["norm"] and "sal" in row["norm"]:
-            name, salary_done = "nominal_salary", True
-        elif name is None and not grade_done and "grade" in row["norm"]:
-            name, grade_done = "grade", True
-        names.append(name or row["norm"])
-    return raw.toDF(*names)
+    return files.select("file_id", "encoding", "content").mapInPandas(parse, "file_id long, line_no long, fields array<string>")
 
 
-def read_roster_export(spark: SparkSession, files: Sequence[tuple[str, str]], column_aliases: DataFrame,
-                       sep: str = ";") -> DataFrame:
-    """Export files given as (path, encoding), mapped to canonical columns and stacked by name.
+def read_roster_export(files: DataFrame, column_aliases: DataFrame, separator: str = ";") -> DataFrame:
+    """Columns file_id, line_no and the roster columns, as text, for every data record of every file.
 
-    Files of one encoding are scanned together; the scans are combined
-    with ``unionByName`` (columns missing from a file become NULL).  Each
-    line keeps its file path, so file order can be derived downstream.
+    Each file's own header maps its columns.  Of several headers for one
+    column the leftmost counts; columns that a file lacks are null, and so
+    are empty fields.
     """
-    by_encoding: dict[str, list[str]] = {}
-    for path, encoding in files:
-        by_encoding.setdefault(encoding, []).append(path)
-    frames = []
-    for encoding, paths in by_encoding.items():
-        raw = read_export_csv(spark, paths, encoding=encoding, sep=sep)
-        frames.append(canonical_columns(raw, column_aliases).withColumn("source_file", F.input_file_name()))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    records = export_records(files, separator)
+    headers = records.filter("line_no = 1").select(F.col("file_id").alias("extract_id"), F.posexplode("fields").alias("pos", "raw_header")).select(
+        "extract_id", (F.col("pos") + 1).alias("position"), "raw_header")
+    mapped = map_header_names(headers, column_aliases)
+    places = mapped.groupBy(F.col("extract_id").alias("file_id")).agg(
+        *[F.min(F.when(F.col("canonical_name") == c, F.col("position") - 1)).alias(f"_{c}") for c in ROSTER_COLUMNS])
+    value = lambda c: F.when(F.col(f"_{c}").isNotNull(), F.nullif(F.get("fields", F.col(f"_{c}")), F.lit(""))).alias(c)
+    return records.filter("line_no > 1").join(places, "file_id").select("file_id", "line_no", *map(value, ROSTER_COLUMNS))

@@ -6,6 +6,7 @@ import datetime as _dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import output_root
@@ -44,6 +45,17 @@ def write_table(df: DataFrame, spark: SparkSession, table: str, partition_by: li
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; other failures are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Comma CSV with header, UTF-8 with a byte-order mark, to a new folder ``path``.
 
@@ -52,7 +64,8 @@ def export_csv(df: DataFrame, path: str) -> str:
     """
     first, *rest = df.columns
     marked = df.withColumnRenamed(first, "\ufeff" + first)
-    marked.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    marked.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

@@ -74,21 +74,30 @@ def test_risk_band(spark):
     assert [r[0] for r in df.select(C.risk_band("p")).collect()] == ["Low risk", "Medium risk", "Medium risk", "High risk", None]
 
 
-def test_export_files_read_with_their_encoding(spark, tmp_path):
+def test_export_files_read_with_their_own_encoding_and_header(spark):
     from rosterlake.sources.csv import read_roster_export
 
-    # Made-up export files: one Greek code page, one UTF-8 with a byte-order mark and other header spellings.
-    greek = tmp_path / "a.csv"
-    greek.write_bytes("Registry Number;Company;Nominal Salary (€)\n000000001;Δοκιμή AE;1.234,56\n".encode("iso-8859-7"))
-    utf = tmp_path / "b.csv"
-    utf.write_bytes((chr(0xFEFF) + "registry_number;COMPANY ;GRADE\n 000000002;Test SA;12,5\n").encode("utf-8"))
-    aliases = spark.createDataFrame(
-        [("registry_number", "registry_number"), ("company", "company"), ("grade", "grade")],
-        "raw_header string, canonical_name string",
-    )
-    df = read_roster_export(spark, [(str(greek), "ISO-8859-7"), (str(utf), "UTF-8")], aliases)
-    rows = {r["registry_number"].strip(): r for r in df.collect()}
-    assert rows["000000001"]["company"] == "Δοκιμή AE"
-    assert rows["000000001"]["nominal_salary"] == "1.234,56"
-    assert rows["000000002"]["grade"] == "12,5"
-    assert rows["000000002"]["nominal_salary"] is None
+    # Made-up export files: two UTF-8 files with different headers, and an undeclared Greek code page.
+    files = spark.createDataFrame([
+        (1, "utf-8", "Registry Number;Company;Nominal Salary (€)\r\n1;\"A; \"\"B\"\"\nC\";1.234,56\r\n\r\n2;;\r\n".encode()),
+        (2, "utf-8-sig", b"\xef\xbb\xbf" + "Company;GRADE;registry_number;Other\n Beta ;12,5;7;x\nGamma\n".encode()),
+        (3, None, "company;registry_number\nΔοκιμή ΑΕ;9\n".encode("windows-1253")),
+    ], "file_id long, encoding string, content binary")
+    aliases = spark.createDataFrame([(c, c) for c in ("registry_number", "company", "grade")], "raw_header string, canonical_name string")
+    rows = read_roster_export(files, aliases).orderBy("file_id", "line_no").select("file_id", "line_no", "registry_number", "company", "nominal_salary", "grade")
+    assert [tuple(r) for r in rows.collect()] == [
+        (1, 2, "1", 'A; "B"\nC', "1.234,56", None), (1, 3, "2", None, None, None),
+        (2, 2, "7", " Beta ", None, "12,5"), (2, 3, None, "Gamma", None, None), (3, 2, "9", "Δοκιμή ΑΕ", None, None)]
+
+
+def test_csv_export_keeps_white_space(spark, tmp_path):
+    from rosterlake.sources.tables import export_csv
+
+    path = export_csv(spark.createDataFrame([(" 8 ", "x")], "level string, name string"), str(tmp_path / "out"))
+    assert [r.value for r in spark.read.text(path).collect()][1] == " 8 ,x"
+
+
+def test_driver_numbers_have_no_grouping(spark):
+    from rosterlake.operators.explain import signed3
+
+    assert one_column(spark, ["-1234.5", "0.125"], lambda text: signed3(text.cast("double"))) == ["-1234.500", "+0.125"]
