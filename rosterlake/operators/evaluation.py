@@ -260,16 +260,43 @@ def bootstrap(rows: DataFrame, threshold: Column, replicates: int = 200, seed: i
     )
 
 
+def score_percentiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated percentiles of non-NULL scores, from their ``score_counts``, as one array ``edges``.
+
+    Each distinct score covers a run of positions in the sorted rows, known
+    from the running counts; a percentile lies between the scores at the two
+    positions around it.  No task holds more than one bucket of scores.
+    """
+    n = counts.agg(F.sum(F.col("pos") + F.col("neg"))).scalar()
+    first = n - F.col("cum_pos") - F.col("cum_neg")
+    spans = cumulative_from_top(counts).select(
+        "score", first.alias("first"), (first + F.col("pos") + F.col("neg") - 1).alias("last"), n.alias("n"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("first"), F.col("last")), F.col("score")))
+
+    places = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    found = spans.agg(F.max("n").alias("n"), *[at(F.floor(x)).alias(f"_l{i}") for i, x in enumerate(places)],
+                      *[at(F.ceil(x)).alias(f"_h{i}") for i, x in enumerate(places)])
+    edges = []
+    for i, x in enumerate(places):
+        low, high = F.col(f"_l{i}"), F.col(f"_h{i}")
+        edges.append(F.when(low == high, low).otherwise((F.ceil(x) - x) * low + (x - F.floor(x)) * high))
+    return found.select(F.array(*edges).alias("edges"))
+
+
 def reliability_bins(rows: DataFrame, bins: int = 10) -> DataFrame:
-    """Mean score and positive rate per score-quantile bin (equal scores share a bin)."""
-    probs = [i / bins for i in range(1, bins)]
-    edges = rows.agg(F.percentile("score", probs)).scalar()
-    below = [(edges[i] < F.col("score")).cast("int") for i in range(bins - 1)]
-    bin_number = sum(below[1:], below[0]) if below else F.lit(0)
-    binned = rows.select(bin_number.cast("int").alias("bin"), "score", "label")
-    return binned.groupBy("bin").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"), F.avg("label").cast("double").alias("positive_rate")
-    )
+    """Mean score and positive rate per score-quantile bin (equal scores share a bin; NULL scores have none)."""
+    counts = score_counts(rows.filter(F.col("score").isNotNull()))
+    bin_number = F.lit(0)
+    if bins > 1:
+        edges = score_percentiles(counts, [i / bins for i in range(1, bins)]).scalar()
+        bin_number = sum(((edges[i] < F.col("score")).cast("int") for i in range(bins - 1)), bin_number)
+    n = F.col("pos") + F.col("neg")
+    total = F.sum(n)
+    return counts.withColumn("bin", bin_number.cast("int")).groupBy("bin").agg(
+        total.alias("rows"), (F.sum(F.col("score") * n) / total).alias("mean_score"),
+        (F.sum("pos") / total).cast("double").alias("positive_rate"))
 
 
 def brier(rows: DataFrame) -> DataFrame:

@@ -160,10 +160,12 @@ def normalize_long(rows: DataFrame, train_rows: DataFrame, columns: Sequence[str
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in columns],
     )).scalar()
+    # One column holds the statistics, so that the plan computes them once and not per input.
+    rows = rows.withColumn("_stats", stats)
     pairs = []
     for c in columns:
         x = F.col(c).cast("double")
-        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        mean, sd = F.col(f"_stats.m_{c}"), F.col(f"_stats.s_{c}")
         z = F.when(x.isNull(), F.lit(None).cast("double")).when(sd == 0, F.lit(0.0)).otherwise((x - mean) / sd)
         pairs.append(F.struct(F.lit(c).alias("feature"), z.alias("z")))
     return rows.select("employee_id", F.explode(F.array(*pairs)).alias("p")).select("employee_id", "p.feature", "p.z")

@@ -18,6 +18,7 @@ from ..functions.cleaning import (
     parse_grade,
     parse_salary_strict,
     parse_whole_number,
+    strip_ws,
 )
 
 # Free-text roster columns: stripped, blank to NULL, otherwise unchanged.
@@ -61,24 +62,12 @@ def rescale_daily_wage(salary: str, rule_company: str, threshold: str, multiplie
     return F.when(applies, F.col(salary) * F.col(multiplier)).otherwise(F.col(salary)), F.coalesce(applies, F.lit(False))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than the cluster has cores.
-
-    Cleaning is CPU-bound; a large table read as many splits is left as it
-    is, while a few large files (few row groups) are spread so every core works.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def clean_lines(lines: DataFrame, company_rules: DataFrame) -> DataFrame:
     """Type and clean every export line (copies kept, nothing dropped).
 
     ``company_rules`` is a fixed-size dimension, so it is broadcast.
     """
-    typed = spread_over_cores(lines).select(
+    typed = lines.select(
         "extract_id",
         "line_no",
         clean_text("registry_number").alias("employee_id"),
@@ -108,35 +97,43 @@ def with_file_order(cleaned: DataFrame, extract_files: DataFrame) -> DataFrame:
     return cleaned.join(files, "extract_id", "left")
 
 
-def first_line_per_employee(ordered: DataFrame, keep_exported_at: bool = False,
-                            columns: list[str] | None = None) -> DataFrame:
-    """Keep, per employee_id, the first line in file order.
+def first_line_per_employee(ordered: DataFrame, keep_exported_at: bool = False) -> DataFrame:
+    """Keep, per employee_id, the first of the cleaned lines in file order.
 
     Written as ``min(struct(order keys, row))`` grouped by employee: the
     aggregate combines map-side, so a hot key (all blank ids form one NULL
     group) is reduced before the shuffle instead of landing in one task.
-    Exact copies of a line are equal structs and collapse to one.  The
-    winner depends only on the order keys, so ``columns`` may narrow the
-    carried row to what a job needs without changing which line wins.
+    Exact copies of a line are equal structs and collapse to one.
     """
-    wanted = ROSTER_COLUMNS if columns is None else [c for c in ROSTER_COLUMNS if c in set(columns) | {"employee_id"}]
-    payload = [c for c in wanted if c not in ("employee_id", "extract_id", "line_no")]
-    winner = F.min(F.struct(*[F.col(c) for c in FILE_ORDER], *[F.col(c) for c in payload])).alias("_w")
-    out = [c for c in ROSTER_COLUMNS if c in wanted or c in ("extract_id", "line_no")] + (["exported_at"] if keep_exported_at else [])
-    return ordered.groupBy("employee_id").agg(winner).select(
+    payload = [c for c in ROSTER_COLUMNS if c not in ("employee_id", "extract_id", "line_no")]
+    out = ROSTER_COLUMNS + (["exported_at"] if keep_exported_at else [])
+    return ordered.groupBy("employee_id").agg(F.min(F.struct(*FILE_ORDER, *payload)).alias("_w")).select(
         "employee_id", *[F.col(f"_w.{c}").alias(c) for c in FILE_ORDER + payload]
     ).select(*out)
 
 
 def build_roster(lines: DataFrame, extract_files: DataFrame, company_rules: DataFrame,
                  columns: list[str] | None = None) -> DataFrame:
-    """The canonical roster: clean, drop lines without a hire date, first line per employee.
+    """The canonical roster: drop lines without a hire date, first line per employee, cleaned.
 
+    Only the id and the hire date decide which line wins, so the other values
+    stay raw until then: cleaning touches one line per employee and runs
+    spread over the shuffle partitions, however few splits the input has.
     With ``columns``, only those roster columns (plus the id and the
-    winning line's extract_id and line_no) are cleaned and carried.
+    winning line's extract_id and line_no) are carried and cleaned.
     """
-    cleaned = clean_lines(lines, company_rules).filter(F.col("hire_date").isNotNull())
-    return first_line_per_employee(with_file_order(cleaned, extract_files), columns=columns)
+    keys = ["employee_id", "extract_id", "line_no"]
+    out = ROSTER_COLUMNS if columns is None else [c for c in ROSTER_COLUMNS if c in {*columns, *keys}]
+    # The daily-wage rule of a salary depends on the company.
+    carried = [c for c in ROSTER_COLUMNS if c not in keys and (c in out or (c == "company" and "nominal_salary" in out))]
+    dated = lines.filter(parse_day_first_date("hire_date").isNotNull()).select(
+        clean_text("registry_number").alias("employee_id"), "extract_id", "line_no", *carried)
+    first = with_file_order(dated, extract_files).groupBy("employee_id").agg(
+        F.min(F.struct(*FILE_ORDER, *carried)).alias("_w"))
+    absent = [c for c in ROSTER_COLUMNS if c not in keys and c not in carried]
+    winners = first.select(F.col("employee_id").alias("registry_number"), "_w.extract_id", "_w.line_no",
+                           *[F.col(f"_w.{c}") for c in carried], *[F.lit(None).cast("string").alias(c) for c in absent])
+    return clean_lines(winners, company_rules).select(*out)
 
 
 def quarantined_lines(lines: DataFrame, company_rules: DataFrame) -> DataFrame:
@@ -144,3 +141,19 @@ def quarantined_lines(lines: DataFrame, company_rules: DataFrame) -> DataFrame:
     return clean_lines(lines, company_rules).filter(F.col("hire_date").isNull()).select(
         "extract_id", "line_no", "employee_id", F.lit("no_hire_date").alias("reason")
     ).dropDuplicates(["extract_id", "line_no"])
+
+
+def distinct_employees(lines: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Lines and distinct employee numbers per company from one theta sketch each.
+
+    A sketch of 2^``log2_size`` hashes counts exactly until it is full and
+    estimates beyond that (about 1 % off at the default size).  Sketches merge
+    map-side, so the lines are read once and never shuffled.  An empty number
+    is a value like any other, NULL is not counted; the sketch passes over
+    empty text, hence the character put before each number.
+    """
+    number = F.concat(F.lit("#"), strip_ws("registry_number"))
+    return lines.groupBy(strip_ws("company").alias("company")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(number, log2_size)), F.lit(0)).cast("bigint").alias("employees"),
+    )

@@ -140,26 +140,6 @@ def classify_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Companies whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 200
-
-
-def approx_distinct_employees(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Lines and estimated distinct employee numbers per company, straight from export lines.
-
-    Large companies are estimated with HyperLogLog++ sketches that merge
-    map-side (relative standard deviation ``rsd``); companies whose
-    estimate is small are recounted exactly from their own lines only.
-    """
-    from ..functions.cleaning import strip_ws
-
-    base = read_table(spark, tables_dir, "staff_rows").select(
-        strip_ws("company").alias("company"), strip_ws("registry_number").alias("reg")
-    )
-    est = base.groupBy("company").agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("reg", rsd).alias("est"))
-    small = est.filter(F.col("est") < EXACT_BELOW).select(F.col("company").alias("_c"))
-    exact = base.join(small, base["company"].eqNullSafe(small["_c"]), "left_semi").groupBy("company").agg(
-        F.countDistinct("reg").alias("exact")
-    ).withColumnRenamed("company", "_c")
-    joined = est.join(exact, est["company"].eqNullSafe(exact["_c"]), "left")
-    return joined.select("company", F.col("lines").cast("bigint"), F.coalesce("exact", "est").cast("bigint").alias("employees"))
+def approx_distinct_employees(spark: SparkSession, tables_dir: str, log2_size: int = 14) -> DataFrame:
+    """Lines and estimated distinct employee numbers per company, straight from export lines."""
+    return roster_ops.distinct_employees(read_table(spark, tables_dir, "staff_rows"), log2_size)
