@@ -193,15 +193,44 @@ def classification_report(conf: DataFrame) -> DataFrame:
     return conf.select(F.inline(rows))
 
 
-def _poisson_counts(lam, key):
-    """Poisson(lam) draws, one generator per row seeded by ``key`` (deterministic under any partitioning)."""
+# Means from which a Poisson draw uses the normal expansion; its error is below one count there.
+LARGE_MEAN = 100
+
+
+def _poisson_counts(mean, key):
+    """One Poisson draw per row, made from the row's 64-bit ``key`` alone (the same under any partitioning).
+
+    Small means invert the distribution function at a uniform number, all rows
+    of the batch at once; large means shift and scale a normal number, with a
+    correction for skewness.
+    """
     import numpy as np
     import pandas as pd
 
-    out = np.empty(len(lam), dtype=np.int64)
-    for i, (l, k) in enumerate(zip(lam.to_numpy(), key.to_numpy())):
-        out[i] = np.random.default_rng(int(k) & 0xFFFFFFFFFFFFFFFF).poisson(float(l)) if l > 0 else 0
-    return pd.Series(out)
+    mean = mean.to_numpy(dtype=float)
+    bits = key.to_numpy(dtype=np.int64).view(np.uint64)
+    draws = np.zeros(len(mean), dtype=np.int64)
+
+    small = np.flatnonzero((mean > 0) & (mean < LARGE_MEAN))
+    uniform = ((bits[small] >> np.uint64(11)) + 0.5) / 2.0**53
+    chance = np.exp(-mean[small])
+    below = chance.copy()
+    count = 0
+    while len(small):
+        # A chance this small past the mean no longer moves the sum.
+        above = (uniform > below) & ((count < mean[small]) | (chance > 1e-17))
+        small, uniform, chance, below = small[above], uniform[above], chance[above], below[above]
+        count += 1
+        draws[small] = count
+        chance = chance * mean[small] / count
+        below = below + chance
+
+    large = np.flatnonzero(mean >= LARGE_MEAN)
+    first = ((bits[large] >> np.uint64(32)) + 0.5) / 2.0**32
+    second = (bits[large] & np.uint64(0xFFFFFFFF)) / 2.0**32
+    normal = np.sqrt(-2 * np.log(first)) * np.cos(2 * np.pi * second)
+    draws[large] = np.rint(mean[large] + np.sqrt(mean[large]) * normal + (normal**2 - 1) / 6)
+    return pd.Series(draws)
 
 
 def bootstrap(rows: DataFrame, threshold: Column, replicates: int = 200, seed: int = 42,
