@@ -57,11 +57,11 @@ def merge_run(spark: SparkSession, tables_dir: str, cutoff, output_dir: str | No
     state = _state_dir(spark, tables_dir, output_dir)
     log = _log(spark, state)
     files = read_table(spark, tables_dir, "extract_files")
-    new_files = files.filter(F.col("received_at") <= F.lit(cutoff)).join(log.select("extract_id"), "extract_id", "left_anti")
-    new_ids = [r["extract_id"] for r in new_files.select("extract_id").collect()]
-    if not new_ids:
+    new_files = files.filter(F.col("received_at") <= F.lit(cutoff)).join(log, "extract_id", "left_anti").select("extract_id")
+    merged = new_files.count()
+    if not merged:
         return 0
-    lines = read_table(spark, tables_dir, "staff_rows").join(new_files.select("extract_id"), "extract_id", "left_semi")
+    lines = read_table(spark, tables_dir, "staff_rows").join(new_files, "extract_id", "left_semi")
     cleaned = roster_ops.clean_lines(lines, read_table(spark, tables_dir, "company_rules")).filter(F.col("hire_date").isNotNull())
     winners = roster_ops.first_line_per_employee(roster_ops.with_file_order(cleaned, files), keep_exported_at=True)
     events = changes_ops.changes(winners, _committed_events(spark, log))
@@ -70,9 +70,9 @@ def merge_run(spark: SparkSession, tables_dir: str, cutoff, output_dir: str | No
     path = f"{state}/events/run={stamp}-{run_id[:8]}"
     events.write.mode("errorifexists").parquet(path)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(i, run_id, path, now) for i in new_ids], LOG_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(f"{state}/merged_files")
-    return len(new_ids)
+    new_files.select("extract_id", F.lit(run_id).alias("run_id"), F.lit(path).alias("events"), F.lit(now).alias("merged_at")) \
+        .coalesce(1).write.mode("append").parquet(f"{state}/merged_files")
+    return merged
 
 
 def default_cutoffs(spark: SparkSession, tables_dir: str) -> list:
