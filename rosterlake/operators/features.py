@@ -88,6 +88,22 @@ def temporal_split(cohort: DataFrame, train_share: float = 0.8) -> DataFrame:
     )
 
 
+def random_split(cohort: DataFrame, train_share: float = 0.8, seed: int = 42) -> DataFrame:
+    """Random rows of each label train and the rest test, so that both parts hold an equal share of leavers.
+
+    Rows are drawn by a hash of the employee id, cut at its quantile within
+    each label; the same employees train on every run.  ``cut`` is NULL.
+    """
+    key = F.xxhash64("employee_id", F.lit(seed))
+    limits = cohort.groupBy(F.col("label").alias("_label")).agg(F.percentile_approx(key, train_share, 10000).alias("_limit"))
+    joined = cohort.join(F.broadcast(limits), F.col("label") == F.col("_label"))
+    return joined.select(
+        cohort["*"],
+        F.when(key <= F.col("_limit"), F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        F.lit(None).cast("date").alias("cut"),
+    )
+
+
 def cohort_summary(split_cohort: DataFrame) -> DataFrame:
     """Rows and positive rate overall and per split, with the snapshot and a usability flag."""
     per_split = split_cohort.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("positives"))

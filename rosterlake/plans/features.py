@@ -18,8 +18,11 @@ def _cohort(spark: SparkSession, tables_dir: str, companies: Sequence[str] | Non
     return feat.attrition_cohort(load_roster(spark, tables_dir), companies, contract_types)
 
 
-def _split(spark: SparkSession, tables_dir: str, train_share: float = 0.8) -> DataFrame:
-    return feat.temporal_split(_cohort(spark, tables_dir), train_share)
+SPLITS = {"temporal": feat.temporal_split, "random": feat.random_split}
+
+
+def _split(spark: SparkSession, tables_dir: str, train_share: float = 0.8, strategy: str = "temporal") -> DataFrame:
+    return SPLITS[strategy](_cohort(spark, tables_dir), train_share)
 
 
 def attrition_cohort(spark: SparkSession, tables_dir: str, companies: Sequence[str] | None = None,
