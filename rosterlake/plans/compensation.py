@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import compensation as comp
 from ..operators import pay_ranges as pay
-from ..sources.tables import export_csv, export_path, read_table
+from ..sources.tables import export_csv, export_path, read_table, write_table
 from .roster import load_roster
 
 # Roster columns the salary and profile jobs read.
@@ -70,8 +70,8 @@ def top_jobs_by_cost(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 def profile_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None, top_n: int = 15) -> DataFrame:
     """Display text of the leaver and hire profiles; each is exported as CSV with its top views."""
-    leavers = leaver_profile(spark, tables_dir)
-    hires = hire_profile(spark, tables_dir)
+    leavers = write_table(leaver_profile(spark, tables_dir), spark, "profiles/leavers", root=output_dir)
+    hires = write_table(hire_profile(spark, tables_dir), spark, "profiles/hires", root=output_dir)
     formatted_leavers = comp.format_profile(leavers, "leavers", "modal_departure_type")
     formatted_hires = comp.format_profile(hires, "hires", "modal_job_property")
     export_csv(formatted_leavers, export_path(spark, "leaver_profile", output_dir))
