@@ -171,9 +171,11 @@ def fit(labelled: DataFrame, key: str, text: str = "text", language: str = "lang
     ensure_workers_import(labelled.sparkSession)
     rows = labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"), shuffled_position(key, seed=1).alias("position"))
-    sizes = rows.groupBy("language").count().withColumn("limit", texts_per_language / F.col("count") * float(2**63))
-    drawn = rows.join(F.broadcast(sizes), "language").filter(F.col("position") < F.col("limit"))
-    calibrates = F.col("position") < CALIBRATION_SHARE * F.col("limit")
+    sizes = rows.groupBy("language").agg(F.count("*").alias("count"), F.max("position").alias("last")).withColumn(
+        "limit", F.least(F.lit(1.0), texts_per_language / F.col("count")) * float(2**63))
+    drawn = rows.join(F.broadcast(sizes), "language").filter((F.col("position") < F.col("limit")) | (F.col("position") == F.col("last")))
+    # The text at the last position never calibrates, so every language has one to learn from.
+    calibrates = (F.col("position") < CALIBRATION_SHARE * F.col("limit")) & (F.col("position") < F.col("last"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -162,6 +162,17 @@ def test_classifiers_on_held_out_texts(spark):
     assert ((scores.score[200:300] >= 0.5) == (scores.doc_id[200:300] % 3 != 0)).all()
 
 
+def test_languages_with_few_texts_are_learned(spark):
+    rng = random.Random(3)
+    vocabulary = {"en": "the of and thing water house", "de": "der und ist wasser haus schön", "fi": "talo vesi kaunis joka mutta yksi", "pl": "dom woda jest piękny który ale"}
+    text = lambda lang: " ".join(rng.choices(vocabulary[lang].split(), k=30))
+    known = [lang for lang, n in {"en": 500, "de": 80, "fi": 10, "pl": 1}.items() for _ in range(n)]
+    models = language_id.fit(spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(known)], "doc_id long, text string, lang string"), "doc_id")
+    unseen = [lang for lang in vocabulary for _ in range(20)]
+    found = language_id.identify_languages(spark.createDataFrame([(i, text(lang)) for i, lang in enumerate(unseen)], "doc_id long, text string"), models, "doc_id")
+    assert [r.language for r in found.orderBy("doc_id").collect()] == unseen
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = ("<html><body><div class='top-menu'><a href='/'>Home</a> <a href='/n'>News</a></div><div class='post-content'><h1>A &amp; B</h1><p>First <b>bold</b>\n text, "
             "with a  comma.<p>Second one. It goes on, and on.</div><section class='comments'><p>Nice post, thanks. Bye.</p></section><footer>&copy; me</footer></body></html>")
