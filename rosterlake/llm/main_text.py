@@ -44,8 +44,19 @@ ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol pre section table ul".split())
 SCOPES = frozenset("table ul ol dl div section article aside main nav header footer form body".split())
 
+# Elements without page text.  One that lacks its end tag holds only tags of these kinds, and ends at any other tag or at text.
+SKIPPED = {
+    "head": frozenset("base basefont bgsound link meta noscript template".split()),
+    "select": frozenset("option optgroup hr".split()),
+    "svg": frozenset("animate animatemotion animatetransform circle clippath defs desc ellipse filter foreignobject g image line lineargradient marker mask "
+                     "metadata mpath path pattern polygon polyline radialgradient rect set stop switch symbol text textpath tspan use view".split()),
+    "noscript": frozenset(), "template": frozenset()}
+
+# Scripts, styles, titles, text fields and frames run to their end tag or to the end of the page.  Other elements
+# without page text are one token only if they are closed and hold none of their own kind.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|title|textarea|select|head(?=[\s>]))\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(template|noscript|svg|select)(?=[\s/>])[^>]*(?<!/)>[^<]*(?:<(?!/?\2[\s/>])[^<]*)*</\2\s*>"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 SPLIT_NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -63,6 +74,21 @@ _TOKENS = {token: i for i, group in enumerate(TOKEN_GROUPS) for token in group.s
 _SETTING = 1 + len(TAG_GROUPS) + len(TOKEN_GROUPS)
 
 
+def _skipped_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """Of skipped elements that have an end tag and hold others of their kind: number of the start tag to that of the end tag."""
+    opened, ends = {}, {}
+    for number, token in enumerate(tokens):
+        tag = token[4] and token[4].lower()
+        if tag not in SKIPPED or tag == "head":
+            continue
+        if not token[3]:
+            if tag != "svg" or not token[5].endswith("/"):
+                opened.setdefault(tag, []).append(number)
+        elif opened.get(tag):
+            ends[opened[tag].pop()] = number
+    return ends
+
+
 class Pages:
     """Element nodes of several pages in page order, with their texts.
 
@@ -101,13 +127,33 @@ class Pages:
             if until > at:
                 self.texts.append((stack[-1][1], self.block, page[at:until]))
 
-        for match in TOKEN.finditer(page):
+        tokens = list(TOKEN.finditer(page))
+        ends, resume = _skipped_ends(tokens), 0
+        # Tags that the open skipped element may hold, and whether an option's label comes next.
+        held, label = None, False
+        for number, match in enumerate(tokens):
+            if number < resume:
+                continue
+            closing, tag, attributes = match.group(3, 4, 5)
+            tag = tag and tag.lower()
+            if held is not None:
+                if label or not page[at:match.start()].strip():
+                    at = match.start()
+                    if tag is None or tag in held and number not in ends:
+                        at, label = match.end(), tag == "option" and not closing
+                        continue
+                held, label = None, False
             text(match.start())
             at = match.end()
-            closing, tag, attributes = match.group(2, 3, 4)
             if tag is None:
                 continue
-            tag = tag.lower()
+            if tag in SKIPPED and not closing:
+                if number in ends:
+                    resume = ends[number] + 1
+                    at = tokens[ends[number]].end()
+                elif tag != "svg" or not attributes.endswith("/"):
+                    held = SKIPPED[tag]
+                continue
             if tag not in INLINE:
                 self.block += 1
             if closing:
@@ -130,7 +176,8 @@ class Pages:
                 self.end[self._open(stack[-1][1], len(stack), tag, attributes)] = len(self.parent)
             else:
                 stack.append((tag, self._open(stack[-1][1], len(stack), tag, attributes)))
-        text(len(page))
+        if not label:
+            text(len(page))
         leave(0)
         self.page_nodes.append(len(self.parent))
         self.page_texts.append(len(self.texts))

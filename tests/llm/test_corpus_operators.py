@@ -181,6 +181,24 @@ def test_main_text_of_an_unseen_layout(spark):
     assert [r.text for r in rows] == ["A & B\nFirst bold text, with a comma.\nSecond one. It goes on, and on.", "", ""]
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<html><head><meta charset='utf-8'><title>T</title><link href='/a'><body>", ""),
+    ("<head><style>p {}</style>\n<noscript><style>b {}</noscript>", ""),
+    ("<head><title>T</title></head><body><svg class='icon'/>", "<svg><path d='M0'/></svg>"),
+    ("<svg viewBox='0 0 1 1'><g><path d='M0'/>", ""),
+    ("<svg><svg><title>Icon</svg><text>Icon</text></svg>", ""),
+    ("<select name='a'><option>One<option selected>Two", "<select><option>Three</option></select>"),
+    ("<template>", "<template><p>Hidden</p></template>"),
+    ("<template><template><p>Hidden</p></template><p>Hidden</p></template>", ""),
+    ("<noscript><img src='/a'>", "<noscript>Hidden</noscript>"),
+    ("<title-bar></title-bar>", "<script>var a = '<p>Hidden</p>';"),
+])
+def test_page_text_after_elements_without_text(before, after):
+    pages = main_text.Pages()
+    pages.add(f"{before}<p>First words.</p><p>Last words.</p>{after}")
+    assert pages.kept_texts(np.ones(len(pages.parent), dtype=bool)) == ["First words.\nLast words."]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     assert jaccard_join.linked_texts(docs).count() == 0
