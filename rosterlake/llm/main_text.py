@@ -33,6 +33,8 @@ from .words import text_slices
 # Pages whose paragraphs fill the training layouts, and the number of layouts.
 SAMPLE_PAGES = 300
 LAYOUTS = 500
+# Sentences for the layouts that are longer than this many characters are split.
+SENTENCE = 2000
 # Price, in log-odds, of a change between kept and dropped from a node to its child.
 CHANGE_PRICE = 2.0
 
@@ -298,15 +300,29 @@ def composed_page(sentences: list[str], rng: random.Random) -> str:
     return f"<html><body>{f'<div>{inner}</div>' if rng.random() < 0.3 else inner}</body></html>"
 
 
+def sample_sentences(pages: DataFrame, key: str = "page_id", page: str = "html", sample_pages: int = SAMPLE_PAGES) -> list[str]:
+    """Sentences of about ``sample_pages`` whole pages, drawn repeatably by key."""
+    ensure_workers_import(pages.sparkSession)
+    share = sample_pages / max(pages.count(), 1)
+    drawn = pages.filter(shuffled_position(key, seed=1) < share * float(2**63)).select(key, page)
+    pieces = re.compile(r"[^.]{1,%d}" % SENTENCE)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sentences = []
+            for body in batch.column(1):
+                found = Pages()
+                found.add(body.as_py() or "")
+                sentences.append([s.strip() + "." for _, _, text in found.texts for s in pieces.findall(text) if len(s) > 20])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sentences, pa.list_(pa.string()))], [key, "sentences"])
+
+    found = drawn.mapInArrow(split, T.StructType([drawn.schema[key], T.StructField("sentences", T.ArrayType(T.StringType()))]))
+    return [s for row in found.orderBy(key, "sentences").collect() for s in row["sentences"]]
+
+
 def fit(pages: DataFrame, key: str = "page_id", page: str = "html", sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> BoostedTrees:
     """Trees fitted on ``layouts`` composed pages with sentences of about ``sample_pages`` pages."""
-    share = sample_pages / max(pages.count(), 1)
-    drawn = pages.filter(shuffled_position(key, seed=1) < share * float(2**63)).select(key, F.substring(page, 1, 20000).alias("page")).orderBy(key)
-    sentences = []
-    for row in drawn.collect():
-        found = Pages()
-        found.add(row["page"] or "")
-        sentences += [s.strip() + "." for _, _, text in found.texts for s in text.split(".") if len(s) > 20]
+    sentences = sample_sentences(pages, key, page, sample_pages)
     rng = random.Random(5)
     composed = Pages()
     for _ in range(layouts):

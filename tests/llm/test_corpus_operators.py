@@ -199,6 +199,12 @@ def test_page_text_after_elements_without_text(before, after):
     assert pages.kept_texts(np.ones(len(pages.parent), dtype=bool)) == ["First words.\nLast words."]
 
 
+def test_sample_sentences_come_from_whole_pages(spark):
+    page = f"<script>{'x' * 30000}</script><p>This one stands after a long script. {'word ' * 1000}</p>"
+    found = main_text.sample_sentences(spark.createDataFrame([(1, page), (2, None)], "page_id long, html string"))
+    assert found[0] == "This one stands after a long script." and "".join(found[1:]).count("word") == 1000
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     assert jaccard_join.linked_texts(docs).count() == 0
