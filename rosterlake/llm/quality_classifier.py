@@ -1,7 +1,7 @@
 """Quality classifier: similarity-weighted voting of labelled neighbours in a latent space.
 
 A text becomes counts of character-class trigrams (``Aaa``, ``***``, ``a, ``)
-plus its share of distinct words; inverse document frequency and a truncated
+and of its words, hashed, plus its share of distinct words; inverse document frequency and a truncated
 singular value decomposition turn these into a short latent-semantic vector.
 The labelled vectors, a bounded number of them, are broadcast; every text is
 compared with all of them by blocked cosine products, and its nearest ones
@@ -41,12 +41,16 @@ for _number, _characters in enumerate(_CLASSES):
 _TRIGRAMS = _WIDTH**3
 # The share of distinct words fills one of these extra features.
 _SHARES = 10
-FEATURES = _TRIGRAMS + _SHARES
 SHARE_WEIGHT = 0.5
+# Words are counted by the leading bits of their hashes.
+_TERM_BITS = 12
+TERM_WEIGHT = 0.1
+_TERMS = _TRIGRAMS + _SHARES
+FEATURES = _TERMS + (1 << _TERM_BITS)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of term frequencies per text: trigrams add up to 1, the distinct-word share to ``SHARE_WEIGHT``."""
+    """One row of term frequencies per text: trigrams add up to 1, words to ``TERM_WEIGHT``, the distinct-word share to ``SHARE_WEIGHT``."""
     words = Words(texts)
     sizes = np.diff(words.text_starts)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -65,6 +69,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     filled = np.flatnonzero(n_words)
     share = np.minimum((_SHARES * kinds[filled] / n_words[filled]).astype(int), _SHARES - 1)
     out[filled, _TRIGRAMS + share] = SHARE_WEIGHT
+    terms = (text_of_word << _TERM_BITS) + (words.hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int64)
+    counts = np.bincount(terms, minlength=len(sizes) << _TERM_BITS).reshape(len(sizes), -1)
+    out[:, _TERMS:] = TERM_WEIGHT * counts / np.maximum(n_words, 1)[:, None]
     return out
 
 

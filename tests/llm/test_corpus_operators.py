@@ -162,6 +162,17 @@ def test_classifiers_on_held_out_texts(spark):
     assert ((scores.score[200:300] >= 0.5) == (scores.doc_id[200:300] % 3 != 0)).all()
 
 
+def test_quality_by_wording_alone(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+    common, marked = [word() for _ in range(200)], [[word() for _ in range(20)] for _ in range(2)]
+    texts = [(i, " ".join(rng.sample(common, 40) + rng.sample(marked[i % 2], 10)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality_classifier.fit(docs, docs.filter("doc_id < 400").select("doc_id", "quality"))
+    held_out = quality_classifier.score_quality(docs.filter("doc_id >= 400"), model)
+    assert held_out.filter((F.col("score") >= 0.5) == (F.col("quality") == 1)).count() >= 190
+
+
 def test_languages_with_few_texts_are_learned(spark):
     rng = random.Random(3)
     vocabulary = {"en": "the of and thing water house", "de": "der und ist wasser haus schön", "fi": "talo vesi kaunis joka mutta yksi", "pl": "dom woda jest piękny który ale"}
