@@ -29,8 +29,8 @@ from .words import mix, text_slices
 
 ORDER = 4
 DISCOUNT = 0.75
-# Texts per language that the models are fitted on, and that calibrate them; this bounds the models.
-TEXTS_PER_LANGUAGE = 400
+# Texts per language that calibrate the models, and the largest share of its texts; the models learn from all others.
+CALIBRATION_TEXTS = 80
 CALIBRATION_SHARE = 0.2
 UNKNOWN = "und"
 
@@ -121,28 +121,45 @@ class LanguageModels:
         return language, np.where(known, 1 / lead.sum(axis=1), 0.0), ~known | (least > self.most_entropy[best])
 
 
-def estimate(counts: pd.DataFrame) -> LanguageModels:
-    """Interpolated Kneser-Ney models from columns language, word and count.
+def count_grams(counts: pd.DataFrame) -> pd.DataFrame:
+    """N-grams by language, of words in columns language, word and count.
+
+    ``context`` and ``suffix`` are the n-gram without its last and without
+    its first symbol; ``initial`` marks those at the start of a word.
+    """
+    hashes, usable, word = _grams(counts["word"].tolist())
+    places, language, weight = np.arange(1, hashes.shape[1]), counts["language"].to_numpy()[word], counts["count"].to_numpy()[word]
+    tables = []
+    for n in range(1, ORDER + 1):
+        at = places[usable >= n]
+        shorter = hashes[n - 2] if n > 1 else np.zeros_like(hashes[0])
+        table = pd.DataFrame({"language": language[at - 1], "n": n, "gram": hashes[n - 1, at].view(np.int64), "context": shorter[at - 1].view(np.int64),
+                              "suffix": shorter[at].view(np.int64), "initial": usable[at - 1] == n, "count": weight[at - 1]})
+        tables.append(table.groupby(["language", "n", "gram"], sort=False, as_index=False).agg(
+            {"context": "first", "suffix": "first", "initial": "first", "count": "sum"}))
+    return pd.concat(tables, ignore_index=True)
+
+
+def estimate(counted: pd.DataFrame) -> LanguageModels:
+    """Interpolated Kneser-Ney models from the n-grams of ``count_grams``.
 
     The highest order uses counts; lower orders count the different symbols
     that an n-gram follows, except at the start of a word, where nothing
     else can come before.
     """
-    languages = sorted(counts["language"].unique())
-    language = counts["language"].map({name: i for i, name in enumerate(languages)}).to_numpy()
-    hashes, usable, word = _grams(counts["word"].tolist())
-    places, weight = np.arange(1, hashes.shape[1]), counts["count"].to_numpy(dtype=float)[word]
+    languages = sorted(counted["language"].unique())
     grams, raw, suffix, context, initial = [], [], [], [], []
     for n in range(1, ORDER + 1):
-        at = places[usable >= n]
-        table, first, code = np.unique(hashes[n - 1, at], return_index=True, return_inverse=True)
+        part = counted[counted["n"] == n]
+        gram, before, after = (part[c].to_numpy().view(np.uint64) for c in ("gram", "context", "suffix"))
+        table, first, code = np.unique(gram, return_index=True, return_inverse=True)
         count = np.zeros((len(table), len(languages)))
-        np.add.at(count, (code, language[word[at - 1]]), weight[at - 1])
+        np.add.at(count, (code, np.searchsorted(languages, part["language"].to_numpy(dtype=str))), part["count"].to_numpy(dtype=float))
         grams.append(table)
         raw.append(count)
-        initial.append(usable[at[first] - 1] == n)
-        suffix.append(np.searchsorted(grams[n - 2], hashes[n - 2, at[first]]) if n > 1 else None)
-        context.append(hashes[n - 2, at[first] - 1] if n > 1 else np.zeros(len(table), np.uint64))
+        initial.append(part["initial"].to_numpy(dtype=bool)[first])
+        suffix.append(np.searchsorted(grams[n - 2], after[first]) if n > 1 else None)
+        context.append(before[first])
     used = list(raw)
     for n in range(ORDER - 1, 0, -1):
         follows = np.zeros_like(raw[n - 1])
@@ -166,31 +183,39 @@ def estimate(counts: pd.DataFrame) -> LanguageModels:
 
 
 def fit(labelled: DataFrame, key: str, text: str = "text", language: str = "lang",
-        texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels:
-    """Fit and calibrate on about ``texts_per_language`` texts of each language, drawn repeatably by key."""
+        calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModels:
+    """Fit on all labelled texts but those that calibrate: about ``calibration_texts`` of each language, drawn repeatably by key."""
     ensure_workers_import(labelled.sparkSession)
     rows = labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"), shuffled_position(key, seed=1).alias("position"))
     sizes = rows.groupBy("language").agg(F.count("*").alias("count"), F.max("position").alias("last")).withColumn(
-        "limit", F.least(F.lit(1.0), texts_per_language / F.col("count")) * float(2**63))
-    drawn = rows.join(F.broadcast(sizes), "language").filter((F.col("position") < F.col("limit")) | (F.col("position") == F.col("last")))
+        "limit", F.least(F.lit(CALIBRATION_SHARE), calibration_texts / F.col("count")) * float(2**63))
+    rows = rows.join(F.broadcast(sizes), "language")
     # The text at the last position never calibrates, so every language has one to learn from.
-    calibrates = (F.col("position") < CALIBRATION_SHARE * F.col("limit")) & (F.col("position") < F.col("last"))
+    calibrates = (F.col("position") < F.col("limit")) & (F.col("position") < F.col("last"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch.to_pandas()
-            words = data["text"].str.lower().str.findall(_LETTERS)
-            long = pd.DataFrame({"language": data["language"], "word": words}).explode("word").dropna()
-            yield pa.RecordBatch.from_pandas(
-                long.groupby(["language", "word"]).size().astype("int64").rename("count").reset_index(), preserve_index=False)
-
-    counts = drawn.filter(~calibrates).select("language", "text").mapInArrow(
-        count_words, "language string, word string, count long").groupBy("language", "word").agg(F.sum("count").alias("count")).toPandas()
+            for start, end in text_slices(batch.column(1), 4 << 20):
+                data = batch.slice(start, end - start).to_pandas()
+                words = data["text"].str.lower().str.findall(_LETTERS)
+                long = pd.DataFrame({"language": data["language"], "word": words}).explode("word").dropna()
+                yield pa.RecordBatch.from_pandas(
+                    long.groupby(["language", "word"]).size().astype("int64").rename("count").reset_index(), preserve_index=False)
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pandas(count_grams(batch.to_pandas()), preserve_index=False)
+
+    words = rows.filter(~calibrates).select("language", "text").mapInArrow(
+        count_words, "language string, word string, count long").groupBy("language", "word").agg(F.sum("count").alias("count"))
+    counts = words.mapInArrow(
+        count_all, "language string, n long, gram long, context long, suffix long, initial boolean, count long").groupBy("language", "n", "gram").agg(
+        F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.first("initial").alias("initial"), F.sum("count").alias("count")).toPandas()
     if counts.empty:
-        nothing = pd.DataFrame({"language": [UNKNOWN], "word": ["a"], "count": [1]})
-        counts = nothing
-    models = estimate(counts.sort_values(["language", "word"], ignore_index=True))
+        counts = count_grams(pd.DataFrame({"language": [UNKNOWN], "word": ["a"], "count": [1]}))
+    models = estimate(counts)
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +223,7 @@ def fit(labelled: DataFrame, key: str, text: str = "text", language: str = "lang
             entropies, symbols = shared.value.entropies(batch.column(1).to_pylist())
             yield pa.record_batch({"language": batch.column(0), "entropies": pa.array(list(entropies), pa.list_(pa.float64())), "symbols": pa.array(symbols)})
 
-    held = drawn.filter(calibrates).select("language", "text").mapInArrow(
+    held = rows.filter(calibrates).select("language", "text").mapInArrow(
         measure, "language string, entropies array<double>, symbols double").filter("symbols > 0").toPandas()
     return calibrate(models, held)
 

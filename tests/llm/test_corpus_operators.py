@@ -184,6 +184,15 @@ def test_languages_with_few_texts_are_learned(spark):
     assert [r.language for r in found.orderBy("doc_id").collect()] == unseen
 
 
+def test_language_models_learn_from_all_texts(spark):
+    rng = random.Random(8)
+    word = lambda letters: "".join(rng.choices(letters, k=8))
+    texts = [(i, word("abcdefghijklm" if i % 2 else "nopqrstuvwxyz"), "ab"[i % 2]) for i in range(4000)]
+    models = language_id.fit(spark.createDataFrame(texts, "doc_id long, text string, lang string"), "doc_id")
+    seen = {t[i:i + 4] for _, t, _ in texts for i in range(5)}
+    assert len(models.grams[3]) > 0.9 * len(seen)
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = ("<html><body><div class='top-menu'><a href='/'>Home</a> <a href='/n'>News</a></div><div class='post-content'><h1>A &amp; B</h1><p>First <b>bold</b>\n text, "
             "with a  comma.<p>Second one. It goes on, and on.</div><section class='comments'><p>Nice post, thanks. Bye.</p></section><footer>&copy; me</footer></body></html>")
