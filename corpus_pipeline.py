@@ -27,9 +27,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep one row of each group of near-duplicates: the smallest id, and of its rows the first in the order of the other columns.
+
+    Rows that share an id are one group; rows without an id all stay.
+    """
     linked = jaccard_join.linked_texts(docs, percent=PERCENT, shingle=SHINGLE)
-    return docs.join(linked.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    first = F.min(F.struct(*[c for c in docs.columns if c != "doc_id"])).alias("_first")
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("doc_id", "_first.*")
+    single = docs.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+    return single.join(linked.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rosterlake.llm import (
     jaccard_join,
     language_id,
@@ -225,6 +226,13 @@ def test_sample_sentences_come_from_whole_pages(spark):
     assert found[0] == "This one stands after a long script." and "".join(found[1:]).count("word") == 1000
 
 
+def test_one_row_stays_of_rows_that_share_an_id(spark):
+    a, b, c = ("one two three four five six seven", "red green blue pink grey black white", "north south east west up down left")
+    docs = spark.createDataFrame([(1, a), (2, b), (2, b), (3, c), (3, b + " x"), (4, c), (5, a), (5, "other words stand in this text alone")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(1, a), (2, b), (3, c)]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     assert jaccard_join.linked_texts(docs).count() == 0
