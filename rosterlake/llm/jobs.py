@@ -6,6 +6,8 @@ page or query vector, or per packed piece.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,16 @@ from . import (
     personal_data,
     quality_classifier,
     quality_rules,
+    source_divergence,
     substring_dedup,
+    text_scoring,
+    whitening,
 )
 from .words import word_count
 
+# What ``source_differences`` returns, as SQL in DuckDB's dialect.
+SOURCE_DIFFERENCES_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+
 
 def fold(key: str, folds: int) -> Column:
     """A fixed fold of each key, for held-out evaluation."""
@@ -99,3 +107,20 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, labels.filter(fold("doc_id", 3) != 1))
     return quality_classifier.score_quality(docs, model, keep=["doc_id"]).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of every source lies from those of the other sources of its language, and its own terms."""
+    return source_divergence.divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by n-grams of the documents outside fold 1 of 5."""
+    held_out = fold("doc_id", 5) == 1
+    scored = text_scoring.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every vector on the four axes of most variance, scaled to variance one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
