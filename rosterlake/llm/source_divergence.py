@@ -30,10 +30,10 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 UNIT = 1_000_000_000
 # Counts that one task holds as a tree, and sources on one side of it.
-BLOCK_COUNTS = 1 << 18
+BLOCK_COUNTS = 1 << 17
 BLOCK_SOURCES = 1 << 10
 # Pairs of squares that are opened at once.
-AT_ONCE = 1 << 18
+AT_ONCE = 1 << 15
 SLICE_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -135,7 +135,8 @@ class CountTree:
             a, b, column = a[open_], b[open_], column[open_]
             for start in range(0, len(a), AT_ONCE):
                 waiting.append((level - 1, *(x[start:start + AT_ONCE] for x in (a, b, column))))
-        shared = sum(np.repeat(np.repeat(width, 1 << level, 0), 1 << level, 1)[:size, :size] for level, width in enumerate(empty))
+        row = np.arange(size)
+        shared = sum(width[np.ix_(row >> level, row >> level)] for level, width in enumerate(empty))
         return total + shared * np.abs(self.unseen[:, None] - self.unseen[None, :])
 
 

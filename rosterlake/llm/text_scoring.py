@@ -33,14 +33,15 @@ ORDER = 3
 CONCENTRATION = (1000.0, 10.0)
 # Text of one batch, and text whose n-grams of one length are counted by one task; both bound a worker's memory.
 BATCH_BYTES = 8 << 20
-COUNT_BYTES = 32 << 20
+COUNT_BYTES = 8 << 20
 # Texts are walked through in pieces of this many tokens, all pieces of a batch side by side.
 PIECE = 512
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _END = np.uint64(0x5851F42D4C957F2D)
-# N-grams are known by 56 bits of their hash.
-_SPARE_BITS = np.uint64(8)
+# N-grams are known by this many more bits of their hash than it takes to number the corpus's bytes, up to 64:
+# about one in a million shares its name with another.
+_SURE_BITS = 17
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -61,15 +62,16 @@ class Tokens:
     Tokens with fewer before them in their text have place 0, to be ignored.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, order: int):
+    def __init__(self, texts: pa.ChunkedArray, order: int, bits: int = 64):
         texts = texts.combine_chunks()
         words = [Words(texts.slice(start, end - start), fold_case=True) for start, end in text_slices(texts)]
         lengths = np.concatenate([np.diff(w.first) for w in words]) + 1
-        self.text = np.repeat(np.arange(len(lengths)), lengths)
+        self.text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self.first = np.cumsum(lengths) - lengths
-        self.depth = np.arange(len(self.text)) - self.first[self.text] + 1
+        self.depth = np.arange(1, len(self.text) + 1, dtype=np.int32) - self.first.astype(np.int32)[self.text]
         codes = np.full(len(self.text), _END)
         codes[self.depth < lengths[self.text]] = np.concatenate([w.hashes for w in words])
+        del words
         self.lengths, self.grams, self.ending = lengths, [], []
         hashes = codes
         for n in range(1, order + 1):
@@ -78,8 +80,8 @@ class Tokens:
                 longer[1:] += hashes[:-1] * _STEP
                 hashes = mix(longer)
             whole = np.flatnonzero(self.depth >= n)
-            table, place = np.unique(hashes[whole] >> _SPARE_BITS, return_inverse=True)
-            ending = np.zeros(len(codes), dtype=np.int64)
+            table, place = np.unique(hashes[whole] >> np.uint64(64 - bits), return_inverse=True)
+            ending = np.zeros(len(codes), dtype=np.int32)
             ending[whole] = place
             self.grams.append(table)
             self.ending.append(ending)
@@ -174,12 +176,13 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
     ensure_workers_import(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     batches, parts = math.ceil(size / batch_bytes) or 1, math.ceil(size / count_bytes) or 1
-    edges = np.array([(part << 56) // parts for part in range(1, parts)], dtype=np.uint64)
+    bits = min(64, size.bit_length() + _SURE_BITS)
+    edges = np.array([(part << bits) // parts for part in range(1, parts)], dtype=np.uint64)
     dealt = docs.select(F.pmod(F.xxhash64(key, text), F.lit(batches)).cast("int").alias("batch"), F.col(key).alias("key"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
 
     def ask(texts: pa.Table) -> pa.Table:
-        tokens, counted = Tokens(texts["text"], order), texts["trains"].to_numpy()
+        tokens, counted = Tokens(texts["text"], order, bits), texts["trains"].to_numpy()
         out = {"batch": [], "n": [], "part": [], "grams": [], "counts": []}
         for n in range(1, order + 1):
             table = tokens.grams[n - 1]
@@ -192,7 +195,7 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
         return pa.table(out, schema=pa.schema({"batch": pa.int32(), "n": pa.int32(), "part": pa.int32(), "grams": pa.binary(), "counts": pa.binary()}))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = Tokens(texts["text"], order)
+        tokens = Tokens(texts["text"], order, bits)
         answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
         counts = [np.zeros(0, np.int64)] * order
         for n, packed in zip(answers["n"].to_pylist(), answers["counts"].to_pylist()):
