@@ -215,6 +215,38 @@ def forecast(long: DataFrame, periods: int = 12, changepoint_prior_scale: float
     return long.select("company", "metric", "month", "y").groupBy("company", "metric").applyInPandas(fit, FORECAST_SCHEMA)
 
 
+def backtest(long: DataFrame, held_out: int = 12, least_months: int = 36, changepoint_prior_scale: float = 0.05,
+             seasonality_prior_scale: float = 10.0) -> DataFrame:
+    """Forecasts of each company series' last ``held_out`` months from the months before them.
+
+    One row per held-out month: ``actual``, ``forecast`` (NULL if the fit
+    failed) and ``naive``, the value a year before.  Series shorter than
+    ``least_months``, or with earlier months that sum to 0, are left out.
+    """
+    series = ["company", "metric"]
+    by_month = Window.partitionBy(*series).orderBy("month")
+    whole = Window.partitionBy(*series)
+    numbered = (
+        long.select(*series, "month", "y", F.lag("y", 12).over(by_month).alias("naive"),
+                    F.row_number().over(by_month).alias("_at"), F.count("*").over(whole).alias("_months"))
+        .withColumn("_held", F.col("_at") > F.col("_months") - held_out)
+        .withColumn("_earlier", F.sum(F.when(~F.col("_held"), F.col("y"))).over(whole))
+        .filter((F.col("_months") >= least_months) & (F.col("_earlier") != 0)))
+    ahead = forecast(numbered.filter(~F.col("_held")), held_out, changepoint_prior_scale, seasonality_prior_scale).filter("is_future")
+    ahead = ahead.select(F.col("company").alias("_company"), F.col("metric").alias("_metric"), F.col("month").alias("_month"), F.col("value").alias("forecast"))
+    actual = numbered.filter("_held").select(*series, "month", F.col("y").alias("actual"), "naive")
+    same = F.col("company").eqNullSafe(F.col("_company")) & (F.col("metric") == F.col("_metric")) & (F.col("month") == F.col("_month"))
+    return actual.join(ahead, same, "left").select(*series, "month", "actual", "forecast", "naive")
+
+
+def backtest_errors(held: DataFrame) -> DataFrame:
+    """Mean absolute errors of forecast and same-month-last-year value per series, and whether the forecast was better."""
+    error = lambda predicted: F.avg(F.abs(F.col(predicted) - F.col("actual")))
+    return held.groupBy("company", "metric").agg(
+        F.min("month").alias("first_month"), error("forecast").alias("model_mae"), error("naive").alias("naive_mae"),
+    ).withColumn("better", F.coalesce(F.col("model_mae") < F.col("naive_mae"), F.lit(False)))
+
+
 TUNE_SCHEMA = "company string, metric string, changepoint_prior_scale double, seasonality_prior_scale double, mse double, trials int"
 
 

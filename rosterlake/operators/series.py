@@ -209,3 +209,31 @@ def workforce_kpis(roster: DataFrame, first: str = "2025-07-01", last: str = "20
         share("_unknown").alias("unknown_share"),
         F.when(F.col("_on_first") > 0, F.col("_stayed") / F.col("_on_first") * 100.0).alias("stability_pct"),
     )
+
+
+def months_between_days(first: Column, last: Column) -> Column:
+    """Whole calendar months from ``first`` to ``last``: the most that can be added to ``first``, clamped to the month's end."""
+    months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return months - (F.add_months(first, months) > last).cast("int")
+
+
+def retention_curve(roster: DataFrame, last_day: Column, keys: Sequence[str] = ("company",)) -> DataFrame:
+    """Share of hires still employed after each month of service (product-limit estimate).
+
+    Who has not left by ``last_day`` is observed until then and only counts
+    as at risk that long.  Rows hired later or with a departure before the
+    hire date are left out.  Months run from 0 to the segment's longest service.
+    """
+    hire, dep = F.col("hire_date"), F.col("departure_date")
+    left = F.coalesce(dep <= F.col("_last"), F.lit(False))
+    served = (
+        roster.withColumn("_last", last_day).filter((hire <= F.col("_last")) & (dep.isNull() | (dep >= hire)))
+        .groupBy(*keys, months_between_days(hire, F.when(left, dep).otherwise(F.col("_last"))).alias("service_month"))
+        .agg(F.count("*").alias("served"), F.count_if(left).alias("leavers")))
+    idle = served.groupBy(*keys).agg(F.max("service_month").alias("_longest")).select(
+        *keys, F.explode(F.sequence(F.lit(0), "_longest")).alias("service_month"), F.lit(0).alias("served"), F.lit(0).alias("leavers"))
+    monthly = served.unionByName(idle).groupBy(*keys, "service_month").agg(F.sum("served").alias("served"), F.sum("leavers").alias("leavers"))
+    by_month = Window.partitionBy(*keys).orderBy("service_month")
+    at_risk = monthly.withColumn("at_risk", F.sum("served").over(by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("leavers") / F.col("at_risk")).over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.select(*keys, "service_month", "at_risk", "leavers", stay.alias("retention"))

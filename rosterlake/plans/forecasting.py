@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import forecast as fc
 from ..sources.tables import read_table, write_table
+from .history import last_export_day
 from .workforce import company_series
 
 
@@ -52,3 +53,14 @@ def compare_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span, totals, planned total ahead, errors and good-fit flag per series and plan."""
     return fc.summary(_long(spark, tables_dir), read_table(spark, tables_dir, "workforce_plan"))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Errors of the workforce forecast on each series' last 12 whole months, beside the same-month-last-year baseline.
+
+    Months from the latest export's on are not over and are left out.
+    Forecast and actual value of every held-out month are written as a table.
+    """
+    over = _long(spark, tables_dir).filter(F.col("metric").isin(fc.FORECAST_METRICS)).filter(
+        F.col("month") < F.trunc(last_export_day(spark, tables_dir), "MM"))
+    return fc.backtest_errors(write_table(fc.backtest(over), spark, "forecast_backtest", root=output_dir))

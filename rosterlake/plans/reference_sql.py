@@ -15,6 +15,8 @@ _HERE = Path(__file__).parent
 
 # Relations that bodies may use without defining them, and the file that defines each.
 _SHARED = {
+    "cleaned_lines": "cleaned_lines",
+    "history": "employee_history",
     "roster": "roster_ingest",
     "labelled": "labelled_scores",
     "series": "monthly_workforce",
@@ -22,6 +24,9 @@ _SHARED = {
     "split_cohort": "train_test_split",
 }
 
+# Files that state no job's result but a relation of others.
+_PARTS = {"cleaned_lines"}
+
 
 def _body(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
@@ -59,4 +64,4 @@ def _uses(sql: str, relation: str) -> bool:
 
 def available() -> list[str]:
     """Names of jobs that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted({p.stem for p in _HERE.glob("*.sql")} - _PARTS)
