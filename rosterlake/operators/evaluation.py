@@ -131,6 +131,19 @@ def best_threshold(sweep: DataFrame) -> DataFrame:
     )
 
 
+def selection_metrics(rows: DataFrame) -> dict[str, float]:
+    """Average precision, and F1, F2, precision and recall at the F1-best threshold, of (label, score) rows.
+
+    One aggregation over the distinct scores; 0 without a leaver.
+    """
+    at_threshold = ["f1", "f2", "precision", "recall"]
+    sweep = threshold_sweep(rows)
+    best = F.min(F.struct(-F.col("f1"), "threshold", *[F.col(m).alias(f"at_{m}") for m in at_threshold]))
+    found = sweep.agg(best.alias("best"), F.sum("_pos").alias("positives"), F.sum(F.col("_pos") * F.col("precision")).alias("area")).first()
+    metrics = {m: found["best"][f"at_{m}"] if found["best"] else 0.0 for m in at_threshold}
+    return metrics | {"average_precision": found["area"] / found["positives"] if found["positives"] else 0.0}
+
+
 def roc_auc(rows: DataFrame, keys: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Share of (positive, negative) pairs ordered correctly, ties counting half; NULL with one class."""
     keys = list(keys)

@@ -22,20 +22,26 @@ RARE_SHARE = 0.01
 DAYS_PER_YEAR = 365.25
 
 COHORT_COLUMNS = [
-    "employee_id", "company", "contract_type", "hire_date", "snapshot", "label", "tenure_years", "age", "gender",
+    "employee_id", "company", "contract_type", "hire_date", "snapshot_date", "label", "tenure_years", "age", "gender",
     "tax_category", "nominal_salary", "grade", "job_property", "division", "department", "job_title", "city",
     "marital_status", "education_level",
 ]
 
 
+def snapshot_date(roster: DataFrame, snapshot: str | None = None) -> Column:
+    """The given day, else the roster's latest departure date."""
+    return F.to_date(F.lit(snapshot)) if snapshot else roster.agg(F.max("departure_date")).scalar()
+
+
 def attrition_cohort(roster: DataFrame, companies: Sequence[str] | None = None,
-                     contract_types: Sequence[str] | None = None) -> DataFrame:
-    """Modelling cohort with label, snapshot and tenure; departure columns removed.
+                     contract_types: Sequence[str] | None = None, snapshot: str | None = None) -> DataFrame:
+    """Modelling cohort with label, snapshot date and tenure; departure columns removed.
 
-    The snapshot is the latest departure date of the roster (a scalar
-    subquery); rows hired after it are excluded.
+    ``snapshot`` is the day (yyyy-mm-dd) as of which employees have left or
+    not, by default the roster's latest departure date; rows hired after it
+    are excluded, and departures after it change nothing.
     """
-    snapshot = roster.agg(F.max("departure_date")).scalar()
+    snapshot = snapshot_date(roster, snapshot)
     rows = roster
     if companies is not None:
         rows = rows.filter(F.col("company").isin(list(companies)))
@@ -46,7 +52,7 @@ def attrition_cohort(roster: DataFrame, companies: Sequence[str] | None = None,
     end = F.when(dep.isNotNull() & (dep < snapshot), dep).otherwise(snapshot)
     return rows.select(
         "employee_id", "company", "contract_type", "hire_date",
-        snapshot.alias("snapshot"),
+        snapshot.alias("snapshot_date"),
         (dep.isNotNull() & (dep <= snapshot)).cast("int").alias("label"),
         (F.datediff(end, F.col("hire_date")) / DAYS_PER_YEAR).alias("tenure_years"),
         "age", "gender", "tax_category", "nominal_salary", "grade", "job_property", "division", "department",
@@ -108,7 +114,7 @@ def cohort_summary(split_cohort: DataFrame) -> DataFrame:
     """Rows and positive rate overall and per split, with the snapshot and a usability flag."""
     per_split = split_cohort.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("positives"))
     overall = split_cohort.agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("positives"), F.max("snapshot").alias("snapshot"),
+        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("positives"), F.max("snapshot_date").alias("snapshot"),
         F.countDistinct("label").alias("_classes"),
     )
     splits = split_cohort.sparkSession.createDataFrame([("train",), ("test",)], "split string")

@@ -14,21 +14,22 @@ from .roster import load_roster
 
 
 def _cohort(spark: SparkSession, tables_dir: str, companies: Sequence[str] | None = None,
-            contract_types: Sequence[str] | None = None) -> DataFrame:
-    return feat.attrition_cohort(load_roster(spark, tables_dir), companies, contract_types)
+            contract_types: Sequence[str] | None = None, snapshot: str | None = None) -> DataFrame:
+    return feat.attrition_cohort(load_roster(spark, tables_dir), companies, contract_types, snapshot)
 
 
 SPLITS = {"temporal": feat.temporal_split, "random": feat.random_split}
 
 
-def _split(spark: SparkSession, tables_dir: str, train_share: float = 0.8, strategy: str = "temporal") -> DataFrame:
-    return SPLITS[strategy](_cohort(spark, tables_dir), train_share)
+def _split(spark: SparkSession, tables_dir: str, train_share: float = 0.8, strategy: str = "temporal",
+           snapshot: str | None = None) -> DataFrame:
+    return SPLITS[strategy](_cohort(spark, tables_dir, snapshot=snapshot), train_share)
 
 
 def attrition_cohort(spark: SparkSession, tables_dir: str, companies: Sequence[str] | None = None,
-                     contract_types: Sequence[str] | None = None) -> DataFrame:
+                     contract_types: Sequence[str] | None = None, snapshot: str | None = None) -> DataFrame:
     """Modelling cohort: label by the snapshot date, tenure, inputs known before departure."""
-    return _cohort(spark, tables_dir, companies, contract_types)
+    return _cohort(spark, tables_dir, companies, contract_types, snapshot)
 
 
 def derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,7 +149,45 @@ def test_training_options_carry_over_to_scoring(spark, tiny_dir, tmp_path):
     scored = model_jobs.score_candidates(spark, tiny_dir, out)
     assert scored.filter("probability between 0 and 1").count() == read_table(spark, tiny_dir, "offer_candidates").count()
     with pytest.raises(ValueError):
-        model.search_evaluator("accuracy")
+        model_jobs.attrition_training(spark, tiny_dir, output_dir=out, metric="accuracy")
+
+
+def test_search_metrics_equal_the_reported_ones(spark, tiny_dir):
+    found = evaluation.selection_metrics(evaluation_jobs.labelled_scores(spark, tiny_dir))
+    reported = {r["metric"]: r["value"] for r in evaluation_jobs.score_by_metric(spark, tiny_dir).collect()}
+    assert found == pytest.approx({metric: reported[metric] for metric in found})
+    nobody_left = spark.createDataFrame([(0, 0.3), (0, 0.5)], "label int, score double")
+    assert set(evaluation.selection_metrics(nobody_left).values()) == {0.0}
+
+
+def test_training_options_side_by_side(spark, tiny_dir, tmp_path):
+    options = dict(n_iter=2, folds=2, output_dir=str(tmp_path))
+    rows = {(r["split"], r["scoring"], r["calibration"]): r for r in model_jobs.compare_training_options(spark, tiny_dir, **options).collect()}
+    assert len(rows) == 24
+    with pytest.raises(FileNotFoundError):
+        model_jobs.load_model(spark, tiny_dir, str(tmp_path), train_if_missing=False)
+    for split in ("temporal", "random"):
+        for scoring in ("f1", "average_precision", "f2", "recall"):
+            sigmoid, plain = rows[split, scoring, "sigmoid"], rows[split, scoring, "none"]
+            assert all(sigmoid[m] == pytest.approx(plain[m], abs=1e-6) for m in ("auc", "average_precision", "f1"))
+    alone = {r["metric"]: r["value"] for r in model_jobs.attrition_training(spark, tiny_dir, **options).collect()}
+    default = rows["temporal", "f1", "isotonic"]
+    assert [default[m] for m in ("auc", "average_precision", "f1", "brier")] == pytest.approx(
+        [alone[f"test_{m}"] for m in ("auc", "average_precision", "f1", "brier")], abs=0.01)
+
+
+def test_departures_after_the_snapshot_change_nothing(spark):
+    columns = [c for c in features.COHORT_COLUMNS if c not in ("hire_date", "snapshot_date", "label", "tenure_years")]
+    people = [("2020-01-01", "2024-06-30"), ("2020-01-01", "2024-07-01"), ("2020-01-01", None), ("2024-07-01", None)]
+
+    def cohort(rows):
+        dated = spark.createDataFrame(rows, "hire_date string, departure_date string").select(
+            F.to_date("hire_date").alias("hire_date"), F.to_date("departure_date").alias("departure_date"), *[F.lit("x").alias(c) for c in columns])
+        found = features.attrition_cohort(dated, snapshot="2024-06-30").select("snapshot_date", "label", "tenure_years").collect()
+        return sorted((str(r[0]), r[1], round(r[2], 6)) for r in found)
+
+    assert cohort(people) == cohort([(h, d if d == "2024-06-30" else None) for h, d in people])
+    assert [r[1] for r in cohort(people)] == [0, 0, 1]
 
 
 def test_learning_curve_grows_its_training_rows(spark, tiny_dir, tmp_path):
