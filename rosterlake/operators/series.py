@@ -38,12 +38,13 @@ def leaver_flag(types: Sequence[str] | None) -> Column:
     return has_departure
 
 
-def monthly_events(roster: DataFrame, keys: Sequence[str], types: Sequence[str] | None = None) -> DataFrame:
+def monthly_events(roster: DataFrame, keys: Sequence[str], types: Sequence[str] | None = None, sign: str | None = None) -> DataFrame:
     """Per segment and month: hires, departures and the headcount change.
 
     A row joins the day-one headcount at the first month start on or after
     its hire date and leaves it at the first month start on or after its
     departure; a row departing on or before its hire date is never counted.
+    Column ``sign``, if given, tells how often a row counts (-1 takes it out).
     """
     leaver = leaver_flag(types)
     hire, dep = F.col("hire_date"), F.col("departure_date")
@@ -58,9 +59,10 @@ def monthly_events(roster: DataFrame, keys: Sequence[str], types: Sequence[str]
         F.when(counted, event(next_month_start(hire), 0, 0, 1)),
         F.when(dep.isNotNull() & counted, event(next_month_start(dep), 0, 0, -1)),
     )
-    exploded = roster.select(*keys, F.explode(events).alias("e")).filter(F.col("e").isNotNull())
+    weight = F.col("_weight")
+    exploded = roster.select(*keys, (F.col(sign) if sign else F.lit(1)).alias("_weight"), F.explode(events).alias("e")).filter(F.col("e").isNotNull())
     return exploded.groupBy(*keys, F.col("e.month").alias("month")).agg(
-        F.sum("e.h").alias("hires"), F.sum("e.d").alias("departures"), F.sum("e.delta").alias("delta")
+        *[F.sum(F.col(f"e.{c}") * weight).alias(name) for c, name in (("h", "hires"), ("d", "departures"), ("delta", "delta"))]
     )
 
 
@@ -92,11 +94,18 @@ def monthly_workforce(roster: DataFrame, keys: Sequence[str] = ("company",), typ
     departures are zero-filled, net_hires is their difference, headcount
     counts rows employed on the month's first day whatever their departure
     type, and turnover_rate = departures / headcount * 100 (NULL at zero).
+    """
+    return series_from_events(monthly_events(roster, list(keys), types), keys)
+
+
+def series_from_events(events: DataFrame, keys: Sequence[str] = ("company",)) -> DataFrame:
+    """The series of ``monthly_workforce`` from the monthly counts of ``monthly_events``.
+
     Every event lies on or after the first hire month, so the running sum
     of headcount changes from there is the day-one headcount.
     """
     keys = list(keys)
-    filled = fill_months(monthly_events(roster, keys, types), keys, ["hires", "departures", "delta"])
+    filled = fill_months(events, keys, ["hires", "departures", "delta"])
     seg = Window.partitionBy(*keys)
     running = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     framed = filled.select(

@@ -1,38 +1,27 @@
 """Incremental roster ingest: merge export files as they arrive.
 
-State lives under ``<output root>/incremental_roster/<source key>/``:
-
-* ``events/run=...``  append-only change events (see ``operators.changes``)
-* ``merged_files``    append-only log: extract_id, run id, events path, merged_at
-
-A run selects files received up to its cut-off that are not in the log,
-cleans only their lines, keeps each employee's first line among them in
-file order, and compares those winners with the committed events of the
-same employees: an event is written where the new line comes earlier in
-file order.  The roster is the earliest winner per employee over all
-committed events - a minimum, so merging a file twice, or files in any
-order, gives the same roster.  Events are written first and the log rows
-appended last; the log append is the commit.  A run stopped before it
-leaves unreferenced events that later runs ignore, so a restart neither
-loses nor doubles a file.  A run costs the new files plus a read of the
-touched employees' events; the stored roster is never rewritten.
+A run selects the files received up to its cut-off that no commit names,
+cleans only their lines and keeps each employee's first line among them in
+file order.  ``sources.roster_state`` compares these with the stored roster,
+keeps what changed, revises the monthly counts and commits the run.  The
+roster is a minimum over all merged lines, so merging a file twice, or files
+in any order, gives the same roster and the same months.  State lies under
+``<output root>/incremental_roster/<source key>/``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes as changes_ops
 from ..operators import roster as roster_ops
+from ..operators.series import series_from_events
 from ..session import output_root
-from ..sources.tables import read_if_written, read_table
-
-LOG_SCHEMA = "extract_id bigint, run_id string, events string, merged_at timestamp"
+from ..sources import roster_state
+from ..sources.tables import read_table, write_table
 
 
 def _state_dir(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
@@ -40,39 +29,19 @@ def _state_dir(spark: SparkSession, tables_dir: str, output_dir: str | None) ->
     return f"{output_root(spark, output_dir)}/incremental_roster/{key}"
 
 
-def _log(spark: SparkSession, state: str) -> DataFrame:
-    written = read_if_written(spark, f"{state}/merged_files", LOG_SCHEMA)
-    return spark.createDataFrame([], LOG_SCHEMA) if written is None else written
-
-
-def _committed_events(spark: SparkSession, log: DataFrame) -> DataFrame:
-    paths = [r["events"] for r in log.select("events").distinct().collect()]
-    if not paths:
-        return spark.createDataFrame([], changes_ops.event_schema())
-    return spark.read.parquet(*paths).select(*changes_ops.EVENT_COLUMNS)
-
-
 def merge_run(spark: SparkSession, tables_dir: str, cutoff, output_dir: str | None = None) -> int:
     """One incremental run up to ``cutoff`` (a timestamp); returns the number of files merged."""
-    state = _state_dir(spark, tables_dir, output_dir)
-    log = _log(spark, state)
+    folder = _state_dir(spark, tables_dir, output_dir)
     files = read_table(spark, tables_dir, "extract_files")
-    new_files = files.filter(F.col("received_at") <= F.lit(cutoff)).join(log, "extract_id", "left_anti").select("extract_id")
-    merged = new_files.count()
-    if not merged:
-        return 0
-    lines = read_table(spark, tables_dir, "staff_rows").join(new_files, "extract_id", "left_semi")
-    cleaned = roster_ops.clean_lines(lines, read_table(spark, tables_dir, "company_rules")).filter(F.col("hire_date").isNotNull())
-    winners = roster_ops.first_line_per_employee(roster_ops.with_file_order(cleaned, files), keep_exported_at=True)
-    events = changes_ops.changes(winners, _committed_events(spark, log))
-    run_id = uuid.uuid4().hex
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{state}/events/run={stamp}-{run_id[:8]}"
-    events.write.mode("errorifexists").parquet(path)
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    new_files.select("extract_id", F.lit(run_id).alias("run_id"), F.lit(path).alias("events"), F.lit(now).alias("merged_at")) \
-        .coalesce(1).write.mode("append").parquet(f"{state}/merged_files")
-    return merged
+    merged = roster_state.commits(spark, folder).select(F.col("source").alias("extract_id"))
+    new_files = files.filter(F.col("received_at") <= F.lit(cutoff)).join(merged, "extract_id", "left_anti").select("extract_id")
+    count = new_files.count()
+    if count:
+        lines = read_table(spark, tables_dir, "staff_rows").join(new_files, "extract_id", "left_semi")
+        cleaned = roster_ops.clean_lines(lines, read_table(spark, tables_dir, "company_rules")).filter(F.col("hire_date").isNotNull())
+        winners = roster_ops.first_line_per_employee(roster_ops.with_file_order(cleaned, files), keep_exported_at=True)
+        roster_state.merge(spark, folder, winners, new_files.withColumnRenamed("extract_id", "source"))
+    return count
 
 
 def default_cutoffs(spark: SparkSession, tables_dir: str) -> list:
@@ -100,5 +69,17 @@ def incremental_roster_ingest(spark: SparkSession, tables_dir: str, cutoffs: lis
 
 def stored_roster(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The roster as of the latest committed run."""
-    events = _committed_events(spark, _log(spark, _state_dir(spark, tables_dir, output_dir)))
-    return changes_ops.roster_from_changes(events)
+    return roster_state.read_state(spark, _state_dir(spark, tables_dir, output_dir)).roster().drop("exported_at")
+
+
+def incremental_monthly_workforce(spark: SparkSession, tables_dir: str, cutoffs: list | None = None,
+                                  output_dir: str | None = None) -> DataFrame:
+    """Run the incremental merge for each cut-off in turn; returns and writes the monthly series per company.
+
+    Each run revises the stored monthly counts by the lines that changed;
+    the series, headcount and turnover included, follows from the counts.
+    """
+    for cutoff in cutoffs if cutoffs is not None else default_cutoffs(spark, tables_dir):
+        merge_run(spark, tables_dir, cutoff, output_dir)
+    months = roster_state.read_state(spark, _state_dir(spark, tables_dir, output_dir)).months
+    return write_table(series_from_events(months), spark, "incremental_monthly_workforce", root=output_dir)

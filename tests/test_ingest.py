@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from frames import assert_same, duck
+from rosterlake.operators import series
+from rosterlake.operators.roster import first_line_per_employee, roster_schema
 from rosterlake.plans import incremental, roster
 from rosterlake.plans.reference_sql import reference_sql
 from rosterlake.session import output_root
+from rosterlake.sources import roster_state
 
 
 def test_roster_export_has_byte_order_mark(spark, tiny_dir):
@@ -27,6 +33,9 @@ def test_incremental_merge_stops_and_resumes(spark, small_dir, tmp_path):
     incremental.incremental_roster_ingest(spark, small_dir, cutoffs[:2], output_dir=out)
     stored = incremental.incremental_roster_ingest(spark, small_dir, output_dir=out)
     assert_same(stored, duck(small_dir).execute(reference_sql("roster_ingest")).df())
+    # The months were kept up to date by the same runs, across snapshots.
+    months = incremental.incremental_monthly_workforce(spark, small_dir, output_dir=out)
+    assert_same(months, duck(small_dir).execute(reference_sql("monthly_workforce")).df())
     # A file merged twice changes nothing.
     assert incremental.merge_run(spark, small_dir, cutoffs[-1], output_dir=out) == 0
 
@@ -39,3 +48,27 @@ def test_incremental_merge_in_reverse_arrival_order(spark, odd_dir, tmp_path):
         incremental.merge_run(spark, odd_dir, cutoff, output_dir=out)
     assert_same(incremental.stored_roster(spark, odd_dir, output_dir=out),
                 duck(odd_dir).execute(reference_sql("roster_ingest")).df())
+
+
+def test_late_files_revise_months_and_snapshots_bound_what_is_read(spark, tmp_path):
+    # Made-up employees: later runs bring lines that were exported earlier and replace what was stored.
+    folder, day = str(tmp_path / "state"), dt.date.fromisoformat
+    runs = [
+        [("a", "Co", "2024-01-01", None, 9), ("b", "Co", "2024-02-10", "2024-03-05", 9)],
+        [("a", "Other", "2023-12-15", "2024-02-20", 3)],     # earlier: Co loses its first month
+        [("a", "Late", "2020-01-01", None, 5), ("b", "Co", "2024-02-10", "2024-03-05", 9), (None, None, "2024-05-31", None, 1)],
+        [("b", "Co", "2024-02-10", "2024-04-30", 2)],
+    ]
+    lines = []
+    for number, rows in enumerate(runs):
+        typed = [(i, c, day(h), d and day(d), dt.datetime(2025, 1, at), at, 2) for i, c, h, d, at in rows]
+        lines += typed
+        frame = lambda values: spark.createDataFrame(
+            values, "employee_id string, company string, hire_date date, departure_date date, exported_at timestamp, extract_id long, line_no long"
+        ).select("*", *[F.lit(None).cast(t).alias(c) for c, t in (f.split() for f in roster_schema().split(", "))
+                        if c not in ("employee_id", "company", "hire_date", "departure_date", "extract_id", "line_no")])
+        roster_state.merge(spark, folder, frame(typed), spark.createDataFrame([(number,)], "source long"), snapshot_every=2)
+        state, whole = roster_state.read_state(spark, folder), first_line_per_employee(frame(lines))
+        assert state.newer == (number + 1) % 2
+        assert_same(state.roster().drop("exported_at"), whole.toPandas())
+        assert_same(series.series_from_events(state.months), series.monthly_workforce(whole).toPandas())

@@ -204,7 +204,7 @@ def test_a_run_stopped_before_its_commit_is_merged_again(spark, tiny_dir, tmp_pa
     append = writer.parquet
 
     def stop_at_log(self, path, *args, **kwargs):
-        if path.endswith("merged_files"):
+        if path.endswith("commits"):
             raise KeyboardInterrupt
         return append(self, path, *args, **kwargs)
 
