@@ -56,10 +56,13 @@ SKIPPED = {
 
 # Scripts, styles, titles, text fields and frames run to their end tag or to the end of the page.  Other elements
 # without page text are one token only if they are closed and hold none of their own kind.
-TOKEN = re.compile(
+_TOKEN = (
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(template|noscript|svg|select)(?=[\s/>])[^>]*(?<!/)>[^<]*(?:<(?!/?\2[\s/>])[^<]*)*</\2\s*>"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)(ATTRIBUTES)>|(?P<endless><)(?=/?[a-zA-Z]|[!?])")
+# A quote opens a value only right after an equals sign.  The second pattern is for what follows a tag that never ends if its quotes count.
+TOKEN, PLAIN_TOKEN = (re.compile(_TOKEN.replace("ATTRIBUTES", attributes), re.S | re.I) for attributes in (
+    r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+""", "[^>]*+"))
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 SPLIT_NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -76,6 +79,23 @@ _TOKENS = {token: i for i, group in enumerate(TOKEN_GROUPS) for token in group.s
 _SETTING = 1 + len(TAG_GROUPS) + len(TOKEN_GROUPS)
 
 
+def _tokens(page: str) -> tuple[list[re.Match], int]:
+    """Tags and other markup of a page, and the place where its text ends: the page's end or a tag without an end.
+
+    The first endless tag ends the use of a pattern, so the page is searched to its end in vain once for each at most.
+    """
+    found, at = [], 0
+    for pattern in (TOKEN, PLAIN_TOKEN):
+        for match in pattern.finditer(page, at):
+            at = match.start()
+            if match["endless"]:
+                break
+            found.append(match)
+        else:
+            return found, len(page)
+    return found, at
+
+
 def _skipped_ends(tokens: list[re.Match]) -> dict[int, int]:
     """Of skipped elements that have an end tag and hold others of their kind: number of the start tag to that of the end tag."""
     opened, ends = {}, {}
@@ -129,7 +149,7 @@ class Pages:
             if until > at:
                 self.texts.append((stack[-1][1], self.block, page[at:until]))
 
-        tokens = list(TOKEN.finditer(page))
+        tokens, page_end = _tokens(page)
         ends, resume = _skipped_ends(tokens), 0
         # Tags that the open skipped element may hold, and whether an option's label comes next.
         held, label = None, False
@@ -179,7 +199,7 @@ class Pages:
             else:
                 stack.append((tag, self._open(stack[-1][1], len(stack), tag, attributes)))
         if not label:
-            text(len(page))
+            text(page_end)
         leave(0)
         self.page_nodes.append(len(self.parent))
         self.page_texts.append(len(self.texts))

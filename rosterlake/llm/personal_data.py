@@ -99,7 +99,7 @@ def _located(found: str, between: str) -> Column:
         start = state["at"] + F.char_length(F.get(between, i))
         end = start + F.char_length(F.get(found, i))
         return F.struct(end.alias("at"), F.array_append(
-            state["spans"], F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))).cast(f"array<{span}>").alias("spans"))
+            state["spans"], F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
     return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step)["spans"]).otherwise(
@@ -137,16 +137,17 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 def redact(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Replace every span in ``text`` by its kind in capitals, as in ``<EMAIL>``.
 
-    Of overlapping spans the one that starts first is named.  Texts without
-    spans, null ones included, stay as they are.
+    Overlapping spans are replaced as one, by the kind that starts first.
+    Texts without spans, null ones included, stay as they are.
     """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     body = F.col(text)
 
     def step(state: Column, s: Column) -> Column:
         piece = F.concat(F.substring(body, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.when(s["start"] < state["at"], state).otherwise(
-            F.struct(s["end"].alias("at"), F.array_append(state["parts"], piece).cast("array<string>").alias("parts")))
+        apart = s["start"] >= state["at"]
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.when(apart, F.array_append(state["parts"], piece)).otherwise(state["parts"]).alias("parts"))
 
     end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(body, state["at"] + 1, F.char_length(body)))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -112,6 +113,13 @@ def test_personal_data(spark):
         "<PHONE> at <IP> not 10.0.0.256", "IBAN <IBAN>, GB83 WEST 1234 5698 7654 32", None, ""]
 
 
+def test_overlapping_personal_data_is_masked_as_one(spark):
+    texts = ["see 10.0.0.1@host.example.com now", "a@b.example, " * 8000]
+    found = personal_data.find_personal_data(frame(spark, texts))
+    masked = personal_data.redact(found).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["see <IP> now", "<EMAIL>, " * 8000]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "abc"[i % 7 % 3] if i % 10 else None, i % 5 * 10) for i in range(400)]
     mix = mixing.fair_queue(spark.createDataFrame(rows, "id long, source string, size long"), "id", "source", "size").toPandas()
@@ -220,6 +228,26 @@ def test_page_text_after_elements_without_text(before, after):
     assert pages.kept_texts(np.ones(len(pages.parent), dtype=bool)) == ["First words.\nLast words."]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p title=it's>First words.</p><p>It's the last word.</p><p>end</p>", "First words.\nIt's the last word.\nend"),
+    ('<p><a href="x"">First words.</a></p>', "First words."),
+    ("<p data-a='1 > 0' data-b = \"a>b\">First words.</p>", "First words."),
+    ('<p title="open>First words.</p><p>Last words.</p>', "First words.\nLast words."),
+    ("<p>1 < 2 and <b>3</b> <4</p>tail<a href=", "1 < 2 and 3 <4\ntail"),
+])
+def test_page_text_beside_untidy_tags(page, text):
+    pages = main_text.Pages()
+    pages.add(page)
+    assert pages.kept_texts(np.ones(len(pages.parent), dtype=bool)) == [text]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!x ", "<svg ", '<a b="x>"', "<a b='"])
+def test_long_broken_pages_take_linear_time(piece):
+    pages, start = main_text.Pages(), time.process_time()
+    pages.add("<p>First words.</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_sample_sentences_come_from_whole_pages(spark):
     page = f"<script>{'x' * 30000}</script><p>This one stands after a long script. {'word ' * 1000}</p>"
     found = main_text.sample_sentences(spark.createDataFrame([(1, page), (2, None)], "page_id long, html string"))
