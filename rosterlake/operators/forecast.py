@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_workers_import
@@ -215,6 +215,36 @@ def forecast(long: DataFrame, periods: int = 12, changepoint_prior_scale: float
     return long.select("company", "metric", "month", "y").groupBy("company", "metric").applyInPandas(fit, FORECAST_SCHEMA)
 
 
+def hiring_need(roster: DataFrame, plan: DataFrame, start: Column, periods: int) -> DataFrame:
+    """Hires that each company needs per month from ``start`` on to reach its planned headcount, given forecast departures.
+
+    The forecast learns from the company's monthly departures before
+    ``start``, from its first hire month on; later exits do not count.
+    Without any departure it is 0, with too few to forecast NULL.
+    """
+    month = F.col("month")
+    planned = latest_plan(plan).filter((F.col("metric") == "headcount") & (month >= start)).select("company", "month", F.col("plan").alias("_plan"))
+    following = planned.select("company", F.add_months("month", -1).alias("month"), F.col("_plan").alias("target"))
+    hire, left = F.col("hire_date"), F.col("departure_date")
+    on_first_day = roster.filter((hire <= start) & (left.isNull() | (left > start))).groupBy("company").agg(F.count("*").cast("double").alias("_staff"))
+
+    # One row per company and month before the start, with its departures.
+    first = roster.groupBy("company").agg(F.trunc(F.min("hire_date"), "MM").alias("_first")).filter(F.col("_first") < start)
+    months = first.select("company", F.explode(F.sequence("_first", F.add_months(start, -1), F.expr("INTERVAL 1 MONTH"))).alias("month"), F.lit(0.0).alias("y"))
+    exits = roster.filter(left < start).select("company", F.trunc("departure_date", "MM").alias("month"), F.lit(1.0).alias("y"))
+    past = (
+        months.unionByName(exits.join(first, "company").filter(month >= F.col("_first")).drop("_first"))
+        .groupBy("company", F.lit("departures").alias("metric"), "month").agg(F.sum("y").alias("y")))
+    quiet = past.groupBy("company").agg((F.sum("y") == 0).alias("_quiet"))
+    ahead = forecast(forecastable(past, ["company"]), periods).filter("is_future").select("company", "month", F.greatest("value", F.lit(0.0)).alias("_forecast"))
+
+    rows = planned.join(following, ["company", "month"]).join(on_first_day, "company", "left").join(quiet, "company", "left").join(ahead, ["company", "month"], "left")
+    opening = F.when(month == start, F.coalesce("_staff", F.lit(0.0))).otherwise(F.col("_plan"))
+    departures = F.when(F.coalesce("_quiet", F.lit(True)), 0.0).otherwise(F.col("_forecast"))
+    return rows.select("company", "month", opening.alias("opening"), "target", departures.alias("departures")).withColumn(
+        "hires_needed", F.when(F.col("departures").isNotNull(), F.greatest(F.col("target") - F.col("opening") + F.col("departures"), F.lit(0.0))))
+
+
 def backtest(long: DataFrame, held_out: int = 12, least_months: int = 36, changepoint_prior_scale: float = 0.05,
              seasonality_prior_scale: float = 10.0) -> DataFrame:
     """Forecasts of each company series' last ``held_out`` months from the months before them.
@@ -247,7 +277,7 @@ def backtest_errors(held: DataFrame) -> DataFrame:
     ).withColumn("better", F.coalesce(F.col("model_mae") < F.col("naive_mae"), F.lit(False)))
 
 
-TUNE_SCHEMA = "company string, metric string, changepoint_prior_scale double, seasonality_prior_scale double, mse double, trials int"
+TRIAL_SCHEMA = "company string, metric string, trial int, changepoint_prior_scale double, seasonality_prior_scale double, mse double"
 
 
 def tune(long: DataFrame, n_trials: int = 30, recent_months: int = 36, seed: int = 42) -> DataFrame:
@@ -256,28 +286,30 @@ def tune(long: DataFrame, n_trials: int = 30, recent_months: int = 36, seed: int
     Trial settings are drawn once with a fixed seed (changepoint prior
     log-uniform on [0.001, 0.5], seasonality prior log-uniform on [0.1, 30])
     and every series tries the same list; a failed trial scores infinity.
+    A series travels as one row, repeated for each trial, so the trials of
+    one series spread over all cores; the first of the best trials wins.
     """
     rng = np.random.default_rng(seed)
     cps = np.exp(rng.uniform(np.log(0.001), np.log(0.5), n_trials))
     sps = np.exp(rng.uniform(np.log(0.1), np.log(30.0), n_trials))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month").tail(recent_months)
-        months, y = _month_number(pdf["month"]), pdf["y"].to_numpy(dtype=float)
-        if np.sum(~np.isnan(y)) < 3 or np.nansum(y) == 0:
-            return pd.DataFrame(columns=[c.split()[0] for c in TUNE_SCHEMA.split(", ")])
-        best = (np.inf, cps[0], sps[0])
-        for cp, sp in zip(cps, sps):
-            try:
-                mse = fit_additive(months, y, 0, cp, sp)["mse"]
-            except (np.linalg.LinAlgError, ValueError):
-                mse = np.inf
-            if mse < best[0]:
-                best = (mse, cp, sp)
-        return pd.DataFrame({"company": [pdf["company"].iloc[0]], "metric": [pdf["metric"].iloc[0]],
-                             "changepoint_prior_scale": [best[1]], "seasonality_prior_scale": [best[2]],
-                             "mse": [best[0]], "trials": [n_trials]})
+    point = F.struct((F.year("month") * 12 + F.month("month") - 1).alias("month"), "y")
+    series = long.groupBy("company", "metric").agg(F.slice(F.reverse(F.array_sort(F.collect_list(point))), 1, recent_months).alias("points")).select(
+        "company", "metric", F.transform("points", lambda p: p["month"]).alias("months"), F.transform("points", lambda p: p["y"]).alias("y"))
+    known = F.filter("y", lambda y: y.isNotNull() & ~F.isnan(y))
+    signal = (F.size(known) >= 3) & (F.aggregate(known, F.lit(0.0), lambda total, y: total + y) != 0)
+    trials = series.filter(signal).withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1)))).repartition("company", "metric", "trial")
+
+    def run(batches):
+        for batch in batches:
+            errors = []
+            for months, y, trial in zip(batch["months"], batch["y"], batch["trial"]):
+                try:
+                    errors.append(fit_additive(np.array(months)[::-1], np.array(y, dtype=float)[::-1], 0, cps[trial], sps[trial])["mse"])
+                except (np.linalg.LinAlgError, ValueError):
+                    errors.append(np.inf)
+            yield batch[["company", "metric", "trial"]].assign(
+                changepoint_prior_scale=cps[batch["trial"]], seasonality_prior_scale=sps[batch["trial"]], mse=errors)
 
     ensure_workers_import(long.sparkSession)
-    return long.select("company", "metric", "month", "y").groupBy("company", "metric").applyInPandas(run, TUNE_SCHEMA)
-
+    best = F.min_by(F.struct("changepoint_prior_scale", "seasonality_prior_scale", "mse"), F.struct("mse", "trial")).alias("best")
+    return trials.mapInPandas(run, TRIAL_SCHEMA).groupBy("company", "metric").agg(best).select("company", "metric", "best.*", F.lit(n_trials).alias("trials"))

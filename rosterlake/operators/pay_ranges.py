@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import ref_level_num, strip_ws
+from ..functions.cleaning import PLAIN_NUMBER, ref_level_num, strip_ws
 
 PAY_COLUMNS = ["ref_level", "location", "pay_zone", "p25", "p50", "p75", "rfl", "group_min", "group_max", "diff_min_max"]
 
@@ -111,3 +111,24 @@ def lookup(pay: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         "inner",
     )
     return joined.select("ref_level", "location", "pay_zone", "p25", "p50", "p75", (F.col("p75") - F.col("p25")).alias("width"))
+
+
+def market_gap(staff: DataFrame, pay: DataFrame) -> DataFrame:
+    """Pay of staff against the market range of their grade, per company and level, with the cost of closing the gap.
+
+    ``staff`` has company, grade and nominal_salary.  Market figures are the
+    means over a level's distinct complete rows; levels that are no plain
+    number, such as 'S', are no grade.
+    """
+    quartiles = ["p25", "p50", "p75"]
+    level = F.when(strip_ws("ref_level").rlike(PLAIN_NUMBER), strip_ws("ref_level").try_cast("double"))
+    market = (
+        pay.distinct().dropna(subset=quartiles).withColumn("level", level).filter("level IS NOT NULL")
+        .groupBy("level").agg(*[F.avg(q).alias(f"market_{q}") for q in quartiles]))
+    paid = staff.dropna(subset=["grade", "nominal_salary"]).join(F.broadcast(market), F.col("grade") == F.col("level"))
+    salary, low = F.col("nominal_salary"), F.col("market_p25")
+    return paid.groupBy("company", "level").agg(
+        F.count("*").alias("employees"), *[F.first(f"market_{q}").alias(f"market_{q}") for q in quartiles],
+        F.count_if(salary < low).alias("below"), F.count_if(salary > F.col("market_p75")).alias("above"),
+        F.median(F.try_divide(salary, F.col("market_p50"))).alias("median_ratio"),
+        F.coalesce(F.sum(F.when(salary < low, low - salary)), F.lit(0.0)).alias("raise_cost"))

@@ -86,7 +86,8 @@ def fill_months(counts: DataFrame, keys: Sequence[str], value_columns: Sequence[
     )
 
 
-def monthly_workforce(roster: DataFrame, keys: Sequence[str] = ("company",), types: Sequence[str] | None = None) -> DataFrame:
+def monthly_workforce(roster: DataFrame, keys: Sequence[str] = ("company",), types: Sequence[str] | None = None,
+                      start_year: int | None = None) -> DataFrame:
     """Gap-free monthly series per segment.
 
     Months run from the segment's first hire month to its last leaver
@@ -94,8 +95,10 @@ def monthly_workforce(roster: DataFrame, keys: Sequence[str] = ("company",), typ
     departures are zero-filled, net_hires is their difference, headcount
     counts rows employed on the month's first day whatever their departure
     type, and turnover_rate = departures / headcount * 100 (NULL at zero).
+    With ``start_year``, months before it are left out; their hires count in the headcount.
     """
-    return series_from_events(monthly_events(roster, list(keys), types), keys)
+    months = series_from_events(monthly_events(roster, list(keys), types), keys)
+    return months if start_year is None else months.filter(F.col("month") >= F.make_date(F.lit(start_year), F.lit(1), F.lit(1)))
 
 
 def series_from_events(events: DataFrame, keys: Sequence[str] = ("company",)) -> DataFrame:

@@ -138,3 +138,9 @@ def pay_range_lookup(spark: SparkSession, tables_dir: str, keys: list[tuple[str,
     if keys is not None:
         key_df = spark.createDataFrame(keys, "ref_level string, location string, pay_zone string")
     return pay.lookup(read_table(spark, tables_dir, "market_pay"), key_df)
+
+
+def market_pay_gap(spark: SparkSession, tables_dir: str, locations: Sequence[str] | None = None, zones: Sequence[str] | None = None) -> DataFrame:
+    """Active employees' pay against the market range of their grade, per company, with the cost of closing the gap."""
+    staff = load_roster(spark, tables_dir, ["company", "departure_date", "grade", "nominal_salary"]).filter("departure_date IS NULL")
+    return pay.market_gap(staff, _pay(spark, tables_dir, locations, zones))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import forecast as fc
 from ..sources.tables import read_table, write_table
 from .history import last_export_day
+from .roster import load_roster
 from .workforce import company_series
 
 
@@ -64,3 +65,12 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, output_dir: str | No
     over = _long(spark, tables_dir).filter(F.col("metric").isin(fc.FORECAST_METRICS)).filter(
         F.col("month") < F.trunc(last_export_day(spark, tables_dir), "MM"))
     return fc.backtest_errors(write_table(fc.backtest(over), spark, "forecast_backtest", root=output_dir))
+
+
+def hiring_need(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many people each company must hire in every coming month to reach finance's planned headcount; written as a table."""
+    plan = read_table(spark, tables_dir, "workforce_plan")
+    start, last = spark.range(1).select(F.trunc(last_export_day(spark, tables_dir), "MM"), plan.agg(F.max("month")).scalar()).first()
+    periods = max(1, (last.year - start.year) * 12 + last.month - start.month + 1) if last else 1
+    roster = load_roster(spark, tables_dir, ["company", "hire_date", "departure_date"])
+    return write_table(fc.hiring_need(roster, plan, F.lit(start), periods), spark, "hiring_need", root=output_dir)

@@ -36,14 +36,18 @@ def load_roster(spark: SparkSession, tables_dir: str, columns: list[str] | None
 
 
 def roster_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                  export: bool = True) -> DataFrame:
+                  export: bool = True, source: str = "staff_rows") -> DataFrame:
     """Build and write the roster table, the quarantine of rejected lines and a CSV export.
 
+    ``source`` is 'staff_rows', the lines that were already read, or
+    'raw_exports', whole export files that are decoded and mapped first.
     Returns the written roster (one row per employee_id).
     """
-    lines = read_table(spark, tables_dir, "staff_rows")
+    if source not in SOURCES:
+        raise ValueError(f"unknown source {source!r}")
+    lines, files = SOURCES[source](spark, tables_dir)
     rules = read_table(spark, tables_dir, "company_rules")
-    written = write_table(load_roster(spark, tables_dir), spark, "roster", root=output_dir)
+    written = write_table(roster_ops.build_roster(lines, files, rules), spark, "roster", root=output_dir)
     write_table(roster_ops.quarantined_lines(lines, rules), spark, "roster_quarantine", root=output_dir)
     if export:
         export_csv(written, export_path(spark, "roster", output_dir))
@@ -55,11 +59,22 @@ def read_roster_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.read_roster_export(read_table(spark, tables_dir, "raw_exports"), read_table(spark, tables_dir, "column_aliases"))
 
 
+def _read_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "staff_rows"), read_table(spark, tables_dir, "extract_files")
+
+
+def _raw_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    files = read_table(spark, tables_dir, "raw_exports").drop("content").withColumnRenamed("file_id", "extract_id")
+    return read_roster_export(spark, tables_dir).withColumnRenamed("file_id", "extract_id"), files
+
+
+# Lines and file table of each source that the roster can be built from.
+SOURCES = {"staff_rows": _read_lines, "raw_exports": _raw_lines}
+
+
 def roster_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The canonical roster of the raw export files: decoded, mapped, cleaned and one row per employee."""
-    files = read_table(spark, tables_dir, "raw_exports").drop("content").withColumnRenamed("file_id", "extract_id")
-    lines = read_roster_export(spark, tables_dir).withColumnRenamed("file_id", "extract_id")
-    return roster_ops.build_roster(lines, files, read_table(spark, tables_dir, "company_rules"), None)
+    return roster_ops.build_roster(*_raw_lines(spark, tables_dir), read_table(spark, tables_dir, "company_rules"))
 
 
 def _distinct_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

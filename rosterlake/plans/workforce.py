@@ -14,15 +14,15 @@ from .roster import load_roster
 SERIES_COLUMNS = ["company", "hire_date", "departure_date", "departure_type"]
 
 
-def company_series(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = None) -> DataFrame:
+def company_series(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = None, start_year: int | None = None) -> DataFrame:
     """The per-company monthly series, built lazily from the roster."""
-    return series.monthly_workforce(load_roster(spark, tables_dir, SERIES_COLUMNS), ["company"], types)
+    return series.monthly_workforce(load_roster(spark, tables_dir, SERIES_COLUMNS), ["company"], types, start_year)
 
 
 def monthly_workforce(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = None,
-                      output_dir: str | None = None) -> DataFrame:
+                      output_dir: str | None = None, start_year: int | None = None) -> DataFrame:
     """Monthly hires, departures, net hires, headcount and turnover per company; written by company."""
-    table = company_series(spark, tables_dir, types).repartition("company")
+    table = company_series(spark, tables_dir, types, start_year).repartition("company")
     return write_table(table, spark, "monthly_workforce", partition_by=["company"], root=output_dir)
 
 

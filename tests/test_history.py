@@ -101,3 +101,29 @@ def test_backtest_never_sees_the_held_out_months(spark):
     errors = {r.company: r for r in fc.backtest_errors(spark.createDataFrame(held)).collect()}
     assert errors["A"].first_month == dt.date(2024, 1, 1) and errors["A"].better
     assert errors["A"].model_mae <= 0.05 * (max(truth) - min(truth)) and errors["A"].naive_mae == pytest.approx(0.8 * 12)
+
+
+def test_hiring_need_follows_plan_and_past_departures(spark):
+    # Two people leave "A" every month, nobody leaves "B", and "C" is only planned.
+    people = [("A", day("2020-01-01"), dt.date(2020 + i // 12, i % 12 + 1, 15)) for i in range(60) for _ in range(2)]
+    people += [("A", day("2020-01-01"), None)] * 10 + [("B", day("2024-01-01"), None)] * 4
+    schema = "company string, hire_date date, departure_date date"
+    plan = [(c, "Headcount", day(m), v, i, dt.datetime(2024, 1, 1)) for i, (c, m, v) in enumerate(
+        [(c, m, v) for c in "ABC" for m, v in (("2025-01-01", 99.0), ("2025-02-01", 12.0), ("2025-03-01", 11.0), ("2025-05-01", 50.0))])]
+    plan = spark.createDataFrame(plan + [("B", "Headcount", day("2025-02-01"), 1.0, 99, dt.datetime(2025, 1, 1))],
+                                 "company string, metric string, month date, value double, plan_id long, submitted_at timestamp")
+    need = lambda rows: sorted(map(tuple, fc.hiring_need(spark.createDataFrame(rows, schema), plan, F.lit(day("2025-01-01")), 5).collect()))
+    got = need(people)
+    assert [r[:4] for r in got] == [
+        ("A", day("2025-01-01"), 10.0, 12.0), ("A", day("2025-02-01"), 12.0, 11.0), ("B", day("2025-01-01"), 4.0, 1.0), ("B", day("2025-02-01"), 1.0, 11.0),
+        ("C", day("2025-01-01"), 0.0, 12.0), ("C", day("2025-02-01"), 12.0, 11.0)]
+    assert [r[4] for r in got] == pytest.approx([2, 2, 0, 0, 0, 0], abs=0.05)
+    assert [r[5] for r in got] == pytest.approx([4, 1, 0, 10, 12, 0], abs=0.05)
+    later = [(c, h, d or (day("2025-01-20") if i % 2 else None)) for i, (c, h, d) in enumerate(people)]
+    assert [r[4] for r in need(later)] == pytest.approx([r[4] for r in got])
+
+
+def test_series_from_a_start_year_counts_earlier_hires(spark):
+    roster = spark.createDataFrame([("A", day("2019-11-05"), None), ("A", day("2020-02-01"), None)], "company string, hire_date date, departure_date date")
+    rows = series.monthly_workforce(roster, start_year=2020).orderBy("month").collect()
+    assert [(str(r["month"]), r["hires"], r["headcount"]) for r in rows] == [("2020-01-01", 0, 1), ("2020-02-01", 1, 2)]

@@ -27,6 +27,12 @@ def test_roster_export_has_byte_order_mark(spark, tiny_dir):
     assert head.startswith(chr(0xFEFF).encode("utf-8") + b"employee_id,first_name")
 
 
+def test_roster_of_raw_export_files(spark, tiny_dir, tmp_path):
+    written = roster.roster_ingest(spark, tiny_dir, str(tmp_path), source="raw_exports")
+    assert_same(written, roster.roster_from_exports(spark, tiny_dir).toPandas())
+    assert glob.glob(str(tmp_path / "exports" / "roster" / "version=*" / "part-*.csv"))
+
+
 def test_incremental_merge_stops_and_resumes(spark, small_dir, tmp_path):
     out = str(tmp_path / "state")
     cutoffs = incremental.default_cutoffs(spark, small_dir)
