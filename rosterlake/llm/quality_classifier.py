@@ -86,7 +86,11 @@ class NeighbourVote:
     neighbours: int
 
     def embed(self, features: np.ndarray) -> np.ndarray:
-        latent = (np.sqrt(features) * self.weights) @ self.projection
+        return self.project(np.sqrt(features) * self.weights)
+
+    def project(self, weighted: np.ndarray) -> np.ndarray:
+        """Unit vectors in the latent space of features that are weighted already."""
+        latent = weighted @ self.projection
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -118,16 +122,23 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         for batch in batches:
             for start, end in text_slices(batch.column(1)):
                 features = text_features(batch.column(1).slice(start, end - start))
-                yield pa.record_batch({"label": batch.column(0).slice(start, end - start), "features": pa.array([r.tobytes() for r in features], pa.binary())})
+                filled = [np.flatnonzero(row).astype(np.uint16) for row in features]
+                yield pa.record_batch({"label": batch.column(0).slice(start, end - start), "places": pa.array([f.tobytes() for f in filled], pa.binary()),
+                                       "values": pa.array([row[f].tobytes() for row, f in zip(features, filled)], pa.binary())})
 
-    found = drawn.mapInArrow(featurise, "label int, features binary").toArrow()
+    # Only filled features travel; the driver holds the dense matrix once and weights it in place.
+    found = drawn.mapInArrow(featurise, "label int, places binary, values binary").toArrow()
     labels = found["label"].to_numpy().astype(float)
-    features = np.frombuffer(b"".join(found["features"].to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
+    features = np.zeros((len(labels), FEATURES), dtype=np.float32)
+    for row, places, values in zip(features, found["places"], found["values"]):
+        row[np.frombuffer(places.as_py(), np.uint16)] = np.frombuffer(values.as_py(), np.float32)
+    del found
     # Collected rows arrive in no set order: sort them, so that equal input gives an equal model.
     order = np.lexsort((features @ np.random.default_rng(2).random(FEATURES), labels))
     features, labels = features[order], labels[order]
     weights = np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))).astype(np.float32) + 1
-    matrix = np.sqrt(features) * weights
+    matrix = np.sqrt(features, out=features)
+    matrix *= weights
     rank = min(rank, *matrix.shape) if len(matrix) else 0
     # Randomised range finder: a few products with a thin matrix span the leading singular vectors.
     basis = np.random.default_rng(3).standard_normal((FEATURES, rank + 16)).astype(np.float32)
@@ -135,7 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
     _, _, leading = np.linalg.svd(matrix @ basis, full_matrices=False)
     model = NeighbourVote(weights, (basis @ leading[:rank].T).astype(np.float32), np.empty((0, rank), np.float32), labels, neighbours)
-    model.vectors = model.embed(features)
+    model.vectors = model.project(matrix)
     return model
 
 
