@@ -16,11 +16,14 @@ percent.  The join loses no link:
   link to it take over its class and skip their own search; only the others
   are compared, and they skip all positions in the size-ordered group whose
   sizes cannot reach the similarity.
-* Groups above ``GROUP`` sets are compared as pairs of blocks, each in a task
-  of its own.
+* Large groups are cut into blocks, each judged in a task of its own together
+  with a few members that all blocks get, so that classes join up across
+  blocks.  Only sets outside the group's largest class then meet the other
+  blocks.  A text of a group of near-duplicates is thus sent a fixed number of
+  times, however large the group is.
 
 Null texts and texts without words have an empty set, which links with
-nothing.  Rows that share a key count as linked.
+nothing.  Rows with words that share a key count as linked.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_workers_import
@@ -42,7 +45,10 @@ PERCENT = 85
 # A shingle is common if more than one in so many texts has it.  The table of common shingles then
 # holds at most this number times the mean set size, however large the corpus is.
 COMMON_ONE_IN = 4000
+# A block holds about so many sets with so many shingles at most, and so many members are in all blocks of a group.
 GROUP = 1000
+GROUP_SHINGLES = 2_000_000
+SHARED = 8
 # Prefixes are long enough that similar sets share this many of their shingles, and this share of the set more.
 MEETINGS = 4
 MEETING_SHARE = 0.04
@@ -126,12 +132,16 @@ def _prefixes(docs: DataFrame, key: str, text: str, percent: int, shingle: int)
 
 
 def _grouped(sets: DataFrame, percent: int) -> DataFrame:
-    """Columns leader, node: every list member with the list's smallest member, itself included, once."""
+    """Columns leader, node, n_shingles, blocks: every list member with the list's smallest member, itself included, once.
+
+    ``blocks`` is the number of blocks that the leader's group needs.  In a
+    group of two, ``n_shingles`` of the smaller node is that of its partner.
+    """
     lists = sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
     # Lists of common shingles (negative numbers) can be long: they are combined before they are shuffled.
     common = lists.filter("shingle < 0")
     leaders = common.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    long_lists = common.join(leaders, "shingle").filter("leader < last").select("leader", "node")
+    long_lists = common.join(leaders, "shingle").filter("leader < last").select("leader", "node", "n_shingles")
 
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "node")
     reach = percent / 100 * F.col("n_shingles") - 1e-6
@@ -148,15 +158,53 @@ def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     meets = members.select("node", "n_shingles").unionByName(common.select("node", "n_shingles")).groupBy("node", "n_shingles").agg(F.count("*").alias("_met"))
     active = settle(meets.filter(F.col("_met") >= least).select("node"))
     members = members.join(active, "node")
-    larger = members.filter("_members > 2").select("leader", "node")
+    larger = members.filter("_members > 2").select("leader", "node", "n_shingles")
     pairs = members.filter("_members = 2 and leader < node").groupBy("leader", "node", "n_shingles").agg(F.count("*").alias("_met"))
-    pairs = pairs.filter(F.col("_met") >= least).select("leader", F.explode(F.array("leader", "node")).alias("node"))
-    found = long_lists.join(active, "node").select("leader", "node").unionByName(larger).unionByName(pairs).distinct()
+    pairs = pairs.filter(F.col("_met") >= least).select("leader", F.explode(F.array("leader", "node")).alias("node"), "n_shingles")
+    once = lambda rows: rows.groupBy("leader", "node").agg(F.max("n_shingles").alias("n_shingles"))
+    found = once(long_lists.join(active, "node").select("leader", "node", "n_shingles").unionByName(larger).unionByName(pairs))
     # A leader that follows another leader hands its group over, so that fewer sets are in several groups.
     found = settle(found)
     above = found.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("_above"))
-    found = found.join(above, "leader", "left").select(F.coalesce("_above", "leader").alias("leader"), "node").distinct()
-    return found.withColumn("_size", F.count("*").over(Window.partitionBy("leader"))).filter("_size > 1").select("leader", "node")
+    found = once(found.join(above, "leader", "left").select(F.coalesce("_above", "leader").alias("leader"), "node", "n_shingles"))
+    sizes = found.groupBy("leader").agg(F.count("*").alias("_size"), _blocks(F.lit(True)).alias("blocks")).filter("_size > 1")
+    return found.join(sizes, "leader").select("leader", "node", "n_shingles", "blocks")
+
+
+def _blocks(which: Column) -> Column:
+    """Aggregate: the number of blocks for the rows where ``which`` is true."""
+    return F.ceil(F.greatest(F.count_if(which) / GROUP, F.sum(F.when(which, F.col("n_shingles"))) / GROUP_SHINGLES)).cast("int")
+
+
+def _within_blocks(groups: DataFrame) -> DataFrame:
+    """Columns leader, node, left, right (the same block): all members in one block each, a few of large groups in all."""
+    own = groups.select("leader", "node", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("left"))
+    shared = (
+        groups.filter("blocks > 1").groupBy("leader", "blocks", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SHARED)).alias("_turn"))
+        .agg(F.min("node").alias("node")).select("leader", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("left"))
+    )
+    return own.unionByName(shared).withColumn("right", F.col("left"))
+
+
+def _across_blocks(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Columns leader, node, left, right: pairs of blocks in which sets outside their group's largest class meet all others.
+
+    Sets of the largest class are linked already, so they meet only the
+    others.  Groups that are one class, or one block, are complete.
+    """
+    classes = groups.filter("blocks > 1").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = classes.groupBy("leader", "component").count().groupBy("leader").agg(
+        F.max_by("component", F.struct("count", "component")).alias("_largest"))
+    members = classes.join(largest, "leader").select("leader", "node", "n_shingles", (F.col("component") != F.col("_largest")).alias("_apart"))
+    sizes = members.groupBy("leader").agg(_blocks(F.col("_apart")).alias("_few"), _blocks(~F.col("_apart")).alias("_many")).filter("_few > 0")
+    number = lambda blocks: F.pmod(F.xxhash64("node"), blocks).cast("int")
+    block = F.when(F.col("_apart"), number("_few")).otherwise(F.col("_few") + number("_many"))
+    every = F.sequence(F.lit(0), F.col("_few") + F.col("_many") - 1)
+    others = F.when(F.col("_apart"), F.filter(every, lambda j: j != F.col("_block"))).otherwise(F.sequence(F.lit(0), F.col("_few") - 1))
+    return (
+        members.join(sizes, "leader").withColumn("_block", block).select("leader", "node", "_block", F.explode(others).alias("_other"))
+        .select("leader", "node", F.least("_block", "_other").alias("left"), F.greatest("_block", "_other").alias("right"))
+    )
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, key: str, text: str) -> DataFrame:
@@ -251,25 +299,26 @@ def linked_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
         F.min(F.col(key).cast("long")).alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")))
     groups = settle(_grouped(classes, percent))
 
-    sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (F.col("blocks") == 1) | (j != block))
-    units = (
-        groups.join(sizes, "leader").select("leader", "node", block.alias("block"), F.explode(others).alias("other"))
-        .select("leader", "node", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-    )
-
     def judge(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         nodes, texts = table["node"].to_numpy(), table["text"].combine_chunks()
         order = np.argsort(nodes, kind="stable")
         sets = [s for a, b in text_slices(texts) for s in shingle_sets(texts.slice(a, b - a), shingle)]
-        first = nodes[order][_links_of_group([sets[i] for i in order], percent)]
-        linked = first != nodes[order]
-        return pa.table({"a": pa.array(nodes[order][linked], pa.int64()), "b": pa.array(first[linked], pa.int64())})
-
-    edges = units.join(_texts_of(docs, groups, key, text), "node").groupBy("leader", "left", "right").applyInArrow(judge, "a long, b long")
-    components = connected_components(edges)
+        nodes = nodes[order]
+        first = nodes[_links_of_group([sets[i] for i in order], percent)]
+        linked = first != nodes
+        return pa.table({"a": pa.array(nodes[linked], pa.int64()), "b": pa.array(first[linked], pa.int64())})
+
+    def links(units: DataFrame) -> DataFrame:
+        return units.join(_texts_of(docs, units, key, text), "node").groupBy("leader", "left", "right").applyInArrow(judge, "a long, b long")
+
+    repeated = sets.filter("n_shingles > 0").groupBy(key).count().filter("count > 1").select(key)
+    same_key = sets.join(repeated, key, "left_semi").join(classes, ["class_a", "class_b"]).select(F.col(key).cast("long").alias("a"), F.col("node").alias("b"))
+    components = connected_components(links(_within_blocks(groups)).unionByName(same_key))
+    units = settle(_across_blocks(groups, components))
+    if not units.isEmpty():
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(links(units)))
     named = classes.select("class_a", "class_b", "node").join(components, "node", "left").select(
         "class_a", "class_b", F.coalesce("component", "node").alias("component_id"))
     return sets.join(named, ["class_a", "class_b"], "left").select(

@@ -74,6 +74,27 @@ def test_large_groups_are_compared_in_blocks(spark, copies, monkeypatch):
     want = sorted(map(tuple, jaccard_join.linked_texts(frame(spark, copies)).collect()))
     monkeypatch.setattr(jaccard_join, "GROUP", 3)
     assert sorted(map(tuple, jaccard_join.linked_texts(frame(spark, copies)).collect())) == want
+    monkeypatch.setattr(jaccard_join, "GROUP", 1000)
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 300)
+    assert sorted(map(tuple, jaccard_join.linked_texts(frame(spark, copies)).collect())) == want
+
+
+@pytest.mark.parametrize("apart", [0, 50])
+def test_texts_of_a_large_group_are_sent_a_fixed_number_of_times(spark, apart):
+    size, blocks = 100_000, 100
+    groups = spark.range(size).select(F.lit(0).alias("leader"), F.col("id").alias("node"), F.lit(200).alias("n_shingles"), F.lit(blocks).alias("blocks"))
+    components = groups.select("node", F.when(F.col("node") < size - apart, 0).otherwise(F.col("node")).alias("component"))
+    assert jaccard_join._within_blocks(groups).count() == size + jaccard_join.SHARED * blocks
+    across = jaccard_join._across_blocks(groups, components)
+    assert across.count() == (size - apart + apart * blocks if apart else 0)
+    together = across.groupBy("left", "right").agg(F.count_if(F.col("node") >= size - apart).alias("few"), F.count("*").alias("all"))
+    assert together.filter((F.col("few") != apart) | (F.col("all") > 1300)).count() == 0
+
+
+def test_rows_that_share_a_key_are_linked(spark):
+    a, b = "one two three four five six seven", "red green blue pink grey black white"
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b), (4, None), (4, "")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in jaccard_join.linked_texts(docs).collect()) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
 
 
 def test_repeated_passages_match_all_windows(spark, copies):
