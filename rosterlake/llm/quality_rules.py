@@ -55,10 +55,12 @@ def passes_cascade(measured: DataFrame, text: str = "text", rules: Mapping[str,
                    sample_rows: int = SAMPLE_ROWS) -> Column:
     """True if no rule rejects the text; ``measured`` comes from ``text_measures``.
 
-    Rules run by rejections per second on a sample of ``sample_rows`` rows.
+    Rules run by rejections per second on a random sample of about
+    ``sample_rows`` texts, which are drawn before anything is measured.
     """
     rules = rules or default_rules(F.coalesce(F.col(text), F.lit("")))
-    found = measure_rules(measured.limit(sample_rows), rules)
+    share = min(1.0, sample_rows / max(measured.count(), 1))
+    found = measure_rules(text_measures(measured.select(text).sample(share, seed=0), text), rules)
     verdict = F
     for name in sorted(rules, key=lambda name: -found[name][1] / found[name][0]):
         verdict = verdict.when(rules[name], False)

@@ -124,6 +124,15 @@ def test_cascade_keeps_what_no_rule_rejects(spark):
     assert [r.kept for r in kept.collect()] == [True, False, False, True]
 
 
+def test_rules_are_measured_on_a_bounded_sample(spark, monkeypatch):
+    sizes, measure = [], quality_rules.measure_rules
+    monkeypatch.setattr(quality_rules, "measure_rules", lambda sample, rules: sizes.append(sample.count()) or measure(sample, rules))
+    texts = spark.range(20_000, numPartitions=16).select(F.concat(F.lit("text "), "id").alias("text"))
+    quality_rules.passes_cascade(quality_rules.text_measures(texts), sample_rows=500)
+    quality_rules.passes_cascade(quality_rules.text_measures(texts.limit(0)))
+    assert 350 < sizes[0] < 650 and sizes[1] == 0
+
+
 def test_personal_data(spark):
     texts = ["é a@b.com, card 4111 1111 1111 1111 or 4111 1111 1111 1112", "+49 (30) 123456 at 10.0.0.255 not 10.0.0.256",
              "IBAN GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32", None, ""]
