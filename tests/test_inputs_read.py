@@ -18,6 +18,7 @@ NAMES = {"first_name", "last_name", "departure_type"}
     ("derived_features", NAMES | TEXTS | {"grade", "gender", "tax_category"}),
     ("encode_features", NAMES | NUMBERS),
     ("fold_rare_categories", NAMES | NUMBERS),
+    ("candidate_features", NAMES),
 ])
 def test_only_needed_columns_are_read(spark, tiny_dir, job, unread):
     plan = getattr(features, job)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
