@@ -19,6 +19,7 @@ NAMES = {"first_name", "last_name", "departure_type"}
     ("encode_features", NAMES | NUMBERS),
     ("fold_rare_categories", NAMES | NUMBERS),
     ("candidate_features", NAMES),
+    ("train_test_split", NAMES | TEXTS | NUMBERS),
 ])
 def test_only_needed_columns_are_read(spark, tiny_dir, job, unread):
     plan = getattr(features, job)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
