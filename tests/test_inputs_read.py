@@ -21,6 +21,7 @@ NAMES = {"first_name", "last_name", "departure_type"}
     ("candidate_features", NAMES),
     ("train_test_split", NAMES | TEXTS | NUMBERS),
     ("cohort_summary", NAMES | TEXTS | NUMBERS),
+    ("salary_to_grade_ratio", NAMES | TEXTS | {"age", "gender", "tax_category"}),
 ])
 def test_only_needed_columns_are_read(spark, tiny_dir, job, unread):
     plan = getattr(features, job)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
