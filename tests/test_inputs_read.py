@@ -22,6 +22,7 @@ NAMES = {"first_name", "last_name", "departure_type"}
     ("train_test_split", NAMES | TEXTS | NUMBERS),
     ("cohort_summary", NAMES | TEXTS | NUMBERS),
     ("salary_to_grade_ratio", NAMES | TEXTS | {"age", "gender", "tax_category"}),
+    ("normalize_features", NAMES | TEXTS),
 ])
 def test_only_needed_columns_are_read(spark, tiny_dir, job, unread):
     plan = getattr(features, job)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
