@@ -101,3 +101,9 @@ def test_driver_numbers_have_no_grouping(spark):
     from rosterlake.operators.explain import signed3
 
     assert one_column(spark, ["-1234.5", "0.125"], lambda text: signed3(text.cast("double"))) == ["-1234.500", "+0.125"]
+
+
+def test_text_is_stripped_once(spark, capsys):
+    rows = spark.createDataFrame([(" a ",)], "s string").select(C.clean_text("s"))
+    rows.explain()
+    assert capsys.readouterr().out.count("trim(") == 1
