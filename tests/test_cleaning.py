@@ -104,6 +104,6 @@ def test_driver_numbers_have_no_grouping(spark):
 
 
 def test_text_is_stripped_once(spark, capsys):
-    rows = spark.createDataFrame([(" a ",)], "s string").select(C.clean_text("s"))
+    rows = spark.createDataFrame([(" a ",)], "s string").select(C.clean_text("s").alias("t"))
     rows.explain()
     assert capsys.readouterr().out.count("trim(") == 1
