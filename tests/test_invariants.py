@@ -104,6 +104,32 @@ def test_tree_shapley_matches_brute_force():
             assert math.isclose(float(inter.get((i, j), np.zeros(1))[0]), want_ij, abs_tol=1e-12)
 
 
+def _full_tree(depth, features, seed):
+    """A tree whose every path has ``depth`` splits, with made-up thresholds, values and covers."""
+    rng, inner, nodes = np.random.default_rng(seed), 2**depth - 1, 2**(depth + 1) - 1
+    cover = np.zeros(nodes)
+    cover[inner:] = rng.integers(1, 50, nodes - inner)
+    for node in reversed(range(inner)):
+        cover[node] = cover[2 * node + 1] + cover[2 * node + 2]
+    leaf = [-1] * (nodes - inner)
+    return {"left": [2 * n + 1 for n in range(inner)] + leaf, "right": [2 * n + 2 for n in range(inner)] + leaf,
+            "feature": rng.integers(0, features, inner).tolist() + leaf, "threshold": rng.random(nodes).tolist(),
+            "value": rng.normal(size=nodes).tolist(), "cover": cover.tolist()}
+
+
+def test_neighbouring_leaves_of_a_deep_tree_share_their_tables():
+    tree = _full_tree(5, 4, 3)
+    explainer = TreeExplainer([tree], [1.0], 4, interactions=True)
+    rows = np.random.default_rng(4).random((6, 4))
+    assert len(list(explainer._looked_up(rows))) == 4 < 2**5
+    values, inter = explainer.shap_values(rows), explainer.interaction_values(rows)
+    for at, x in enumerate(rows):
+        assert np.allclose(values[at], _brute_shap(tree, x, 4))
+        assert math.isclose(predict([tree], [1.0], rows)[at], values[at].sum() + explainer.expected_value)
+        for i, j in itertools.combinations(range(4), 2):
+            assert math.isclose(inter[i, j][at], _brute_interaction(tree, x, 4, i, j), abs_tol=1e-12)
+
+
 # ----------------------------------------------------------------- evaluation
 
 def _made_up_scores(spark, n=400, seed=1, step=0.01):

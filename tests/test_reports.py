@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -47,6 +48,13 @@ def test_interaction_of_two_inputs_that_only_act_together(spark):
     assert got[frozenset("xy")] == pytest.approx(0.5)
 
 
+def test_interactions_prepare_the_rows_once(spark):
+    tree = {"left": [1, -1, -1], "right": [2, -1, -1], "feature": [0, -1, -1], "threshold": [0.5, 0.0, 0.0], "value": [0.0, 1.0, 2.0], "cover": [2.0, 1.0, 1.0]}
+    rows = spark.range(4).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"))
+    plan = explain.interaction_effects(rows, [tree], [1.0], ["x"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1
+
+
 def test_spread_pivot_orders_levels_and_drops_empty_ones(spark):
     pay = spark.createDataFrame(
         [("L", "Z1", "10", 100.0, 120.0, 140.0), ("M", "Z1", "10", 100.0, 120.0, 160.0), ("L", "Z1", "9", 10.0, 20.0, 30.0),
